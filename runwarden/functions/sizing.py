@@ -1,0 +1,21 @@
+"""Size-checked broadcasting.
+
+A broadcast side is copied to every executor, so it must be small no matter
+how large the other side grows. ``broadcast_if_small`` counts at most
+``max_rows + 1`` rows of the candidate (a bounded, cheap action) and adds the
+broadcast hint only when it fits; otherwise the join stays a shuffle join that
+adaptive execution may still convert at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
