@@ -51,18 +51,11 @@ _ISO = (
 def parse_iso_utc(column: Column) -> Column:
     """Parse ISO 8601 text to a timestamp; zone-less text is UTC, offsets honoured.
 
-    Returns null when the text is not of the accepted shape or names an
-    impossible date or time.
+    The text must have the accepted shape; Spark's cast then checks the
+    calendar (an impossible date or time gives null). Zone-less text is read
+    in the session time zone, which the jobs pin to UTC.
     """
-    date = F.regexp_extract(column, _ISO, 1)
-    hm = F.regexp_extract(column, _ISO, 2)
-    sec = F.regexp_extract(column, _ISO, 3)
-    zone = F.regexp_extract(column, _ISO, 4)
-    time = F.when(hm == "", F.lit("00:00:00")).otherwise(
-        F.concat(hm, F.when(sec == "", F.lit(":00")).otherwise(sec)))
-    offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone)
-    text = F.concat(date, F.lit("T"), time, offset)
-    return F.when(column.rlike(_ISO), text.try_cast("timestamp"))
+    return F.when(column.rlike(_ISO), column.try_cast("timestamp"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
