@@ -44,6 +44,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runwarden.functions.barrier import BARRIER_COLUMN, optimizer_barrier
 from runwarden.functions.text import parse_iso_utc, seconds_between
 from runwarden.schemas import (
     FAILED_STATUSES, KEY, KNOWN_NODE_STATUSES, PARSER_VERSION, SKIPPED_STATUSES,
@@ -198,6 +199,7 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
                         .alias("m_text"),
                         F.when(F.col("error_code").isNull(), _text_of(F.col("run_results")))
                         .alias("r_text"))
+    base = optimizer_barrier(base)
     # Bare non-finite numbers are rare: only rows holding such a token go through Python.
     token = "NaN|Infinity"
     flagged = (F.coalesce(F.col("m_text").rlike(token), F.lit(False))
@@ -208,7 +210,8 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
 
     m, m_ok, m_obj = _parsed(F.col("m_text"))
     r, r_ok, r_obj = _parsed(F.col("r_text"))
-    docs = base.select(*KEY, "input_code", "manifest", m.alias("m"), r.alias("r"),
+    docs = base.drop(BARRIER_COLUMN).select(
+                       *KEY, "input_code", "manifest", m.alias("m"), r.alias("r"),
                        m_ok.alias("m_ok"), m_obj.alias("m_obj"),
                        r_ok.alias("r_ok"), r_obj.alias("r_obj"))
     docs = docs.select("*", *[vget(F.col(doc), path).alias(name)
@@ -258,6 +261,7 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
         "elapsed_seconds", F.sha2(c("manifest"), 256).alias("manifest_sha256"),
         c("m_schema_ok").alias("manifest_schema_version"),
         c("r_schema_ok").alias("run_results_schema_version"))
+    docs = optimizer_barrier(docs)
 
     # Explode only documents that passed, by nulling the others' arrays. A
     # filter here would be pushed below the projections above and inline
@@ -274,7 +278,7 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
             ("success_nodes", SUCCESS_STATUSES), ("warning_nodes", WARNING_STATUSES),
             ("failed_nodes", FAILED_STATUSES), ("skipped_nodes", SKIPPED_STATUSES)]])
     counts = ["total_nodes", "success_nodes", "warning_nodes", "failed_nodes", "skipped_nodes"]
-    attempts = docs.drop("m", "results").join(first_error, KEY, "left").select(
+    attempts = docs.drop("m", "results", BARRIER_COLUMN).join(first_error, KEY, "left").select(
         *KEY,
         F.coalesce("document_code", "result_code", "trailing_code").alias("error_code"),
         "invocation_id", "generated_at", "dbt_version", "adapter_type", "command",
@@ -298,9 +302,15 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
     return ParsedArtifacts(attempts, results_df, definitions)
 
 
-def _first_timing(res: Column, name: str) -> Column:
-    timing = F.try_variant_get(res, "$.timing", "array<variant>")
-    return F.try_element_at(F.filter(timing, lambda x: text_at(x, "$.name") == name), F.lit(1))
+_TIMING_FIELDS = "struct<name:variant,started_at:variant,completed_at:variant>"
+
+
+def _first_timing(timing: Column, name: str) -> Column:
+    """The first timing entry (an object) whose ``name`` is exactly ``name``, as a struct."""
+    entries = F.transform(F.try_variant_get(timing, "$", "array<variant>"),
+                          lambda x: F.try_variant_get(x, "$", _TIMING_FIELDS))
+    chosen = F.filter(entries, lambda e: _typed_text(e["name"]) == name)
+    return F.try_element_at(chosen, F.lit(1))
 
 
 def _timing_columns(entry: str) -> tuple[Column, Column]:
@@ -313,15 +323,22 @@ def _timing_columns(entry: str) -> tuple[Column, Column]:
     return seconds, F.coalesce(error, F.lit(False))
 
 
+_RESULT_FIELDS = ("struct<unique_id:variant,status:variant,execution_time:variant,"
+                  "failures:variant,adapter_response:variant,timing:variant>")
+
+
 def _result_rows(exploded: DataFrame) -> DataFrame:
-    res = F.col("res")
-    rows = exploded.select(
-        *KEY, "pos", is_object(res).alias("is_object"),
-        vget(res, "$.unique_id").alias("uid_v"), vget(res, "$.status").alias("status_v"),
-        vget(res, "$.execution_time").alias("exec_v"), vget(res, "$.failures").alias("fail_v"),
-        vget(res, "$.adapter_response.rows_affected").alias("rows_v"),
-        _first_timing(res, "compile").alias("compile_entry"),
-        _first_timing(res, "execute").alias("execute_entry"))
+    # One cast reads every field a result needs; it is null when the element
+    # is not an object.
+    rows = exploded.select(*KEY, "pos", F.try_variant_get(F.col("res"), "$", _RESULT_FIELDS)
+                           .alias("r"))
+    rows = rows.select(
+        *KEY, "pos", F.col("r").isNotNull().alias("is_object"),
+        F.col("r.unique_id").alias("uid_v"), F.col("r.status").alias("status_v"),
+        F.col("r.execution_time").alias("exec_v"), F.col("r.failures").alias("fail_v"),
+        vget(F.col("r.adapter_response"), "$.rows_affected").alias("rows_v"),
+        _first_timing(F.col("r.timing"), "compile").alias("compile_entry"),
+        _first_timing(F.col("r.timing"), "execute").alias("execute_entry"))
     rows = rows.select(
         *KEY, "pos", "is_object",
         _bounded(_typed_text(F.col("uid_v")), 1024).alias("unique_id"),
@@ -329,12 +346,14 @@ def _result_rows(exploded: DataFrame) -> DataFrame:
         _number(F.col("exec_v")).alias("execution_seconds"),
         _integer(F.col("fail_v")).alias("failures"),
         _integer(F.col("rows_v")).alias("rows_affected"),
-        *[text_at(F.col(f"{e}_entry"), f"$.{p}_at").alias(f"{e}_{a}")
+        *[_typed_text(F.col(f"{e}_entry.{p}_at")).alias(f"{e}_{a}")
           for e in ["compile", "execute"] for p, a in [("started", "start"),
                                                        ("completed", "end")]])
-    rows = rows.select(
-        "*", *[parse_iso_utc(F.col(f"{e}_{a}")).alias(f"{e}_{a}_ts")
-               for e in ["compile", "execute"] for a in ["start", "end"]])
+    rows = optimizer_barrier(rows).select(
+        *KEY, "pos", "is_object", "unique_id", "status_text", "execution_seconds", "failures",
+        "rows_affected", "compile_start", "compile_end", "execute_start", "execute_end",
+        *[parse_iso_utc(F.col(f"{e}_{a}")).alias(f"{e}_{a}_ts")
+          for e in ["compile", "execute"] for a in ["start", "end"]])
     compile_s, compile_err = _timing_columns("compile")
     execute_s, execute_err = _timing_columns("execute")
     rows = rows.select(
