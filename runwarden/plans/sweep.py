@@ -85,9 +85,18 @@ def inputs_from_root(spark: SparkSession, root: str) -> SweepInputs:
         cleanup_reports=tables.cleanup_results(spark, root))
 
 
-def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = None) -> SweepResult:
-    """Discover, rank, capture, archive, merge and clean up; see the module docstring."""
+def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = None,
+              mode: str = "errorifexists") -> SweepResult:
+    """Discover, rank, capture, archive, merge and clean up; see the module docstring.
+
+    ``mode`` is the write mode of every output; a replayed stream batch uses
+    ``overwrite`` to rewrite its own folder.
+    """
     cfg = config or SweepConfig()
+
+    def write_version(df: DataFrame, path: str) -> DataFrame:
+        return tables.write_version(df, path, mode)
+
     discovery.check_lookback(cfg.lookback_days)
     discovery.check_budget(cfg.budget)
     spark = inputs.registry.sparkSession
@@ -142,7 +151,8 @@ def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = No
                                                    F.sha2("archive", 256)).alias("archive_path"),
                           F.col("archive").alias("content")))
     store = archive_store.read_store(spark, inputs.store_parts)
-    store_outcomes = archive_store.store_archives(store, candidates, f"{out_dir}/store", now)
+    store_outcomes = archive_store.store_archives(store, candidates, f"{out_dir}/store", now,
+                                                  mode)
     store_parts = [*inputs.store_parts, f"{out_dir}/store/archives"]
 
     outcomes = write_version(

@@ -128,3 +128,17 @@ def write_version(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
 def write_new_version(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` under the work root."""
     return write_version(df, new_output_dir(df.sparkSession, name))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """A file-stream source path for table ``name``: its folder, or a glob on a single file."""
+    path = table_path(root, name)
+    return path if is_directory(spark, path) else path + "*"
