@@ -13,13 +13,17 @@ from runwarden.functions.sizing import broadcast_if_small
 from runwarden.operators.facts import NODE_COUNTS, problem_statuses
 from runwarden.schemas import KEY, RETRYABLE_STATUSES
 
-KEY_ASC = [F.col(k).asc_nulls_first() for k in KEY]
+
+
+def key_asc() -> list:
+    """The attempt key, ascending with nulls first: the tie-break of every report."""
+    return [F.col(k).asc_nulls_first() for k in KEY]
 
 
 def recent_runs(run_health: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most recently captured attempts with their outcome."""
     return run_health.orderBy(
-        F.col("captured_at").desc_nulls_last(), *KEY_ASC, F.col("invocation_id").asc_nulls_first()
+        F.col("captured_at").desc_nulls_last(), *key_asc(), F.col("invocation_id").asc_nulls_first()
     ).limit(k).select(
         *KEY, "upstream_result_state", "capture_status", "staging_cleanup_status",
         "invocation_status", "failed_nodes", "warning_nodes", "elapsed_seconds", "captured_at")
@@ -30,7 +34,7 @@ def failed_attempt_evidence(run_health: DataFrame, k: int = 100) -> DataFrame:
     failed = ((F.col("upstream_result_state") != "success")
               | (F.col("invocation_status") == "failed"))
     return run_health.filter(F.coalesce(failed, F.lit(False))).orderBy(
-        F.col("captured_at").desc_nulls_last(), *KEY_ASC,
+        F.col("captured_at").desc_nulls_last(), *key_asc(),
         F.col("invocation_id").asc_nulls_first(),
     ).limit(k).select(
         *KEY, "upstream_result_state", "invocation_status", "failed_nodes", "capture_status",
@@ -48,7 +52,7 @@ LATEST_INVOCATION_COLUMNS = KEY + [
 
 def latest_invocations(run_health: DataFrame, k: int | None = None) -> DataFrame:
     """Run health rows newest invocation first; the first ``k`` or all of them."""
-    ordered = run_health.orderBy(F.col("generated_at").desc_nulls_last(), *KEY_ASC,
+    ordered = run_health.orderBy(F.col("generated_at").desc_nulls_last(), *key_asc(),
                                  F.col("captured_at").desc_nulls_last())
     if k is not None:
         if k < 1:
@@ -63,7 +67,7 @@ def captures_needing_action(run_health: DataFrame) -> DataFrame:
     needs = (status.isin("QUARANTINED", "NOT_PRODUCED", *RETRYABLE_STATUSES)
              | ~F.coalesce(F.col("staging_cleanup_status") == "DELETED", F.lit(False)))
     return run_health.filter(needs).orderBy(
-        F.col("captured_at").desc_nulls_last(), *KEY_ASC
+        F.col("captured_at").desc_nulls_last(), *key_asc()
     ).select(*KEY, "upstream_result_state", "capture_status", "capture_error_code",
              "staging_cleanup_status", "staging_cleanup_error_code", "captured_at")
 
@@ -71,7 +75,7 @@ def captures_needing_action(run_health: DataFrame) -> DataFrame:
 def problem_nodes(node_health: DataFrame) -> DataFrame:
     """Warning and failed nodes of complete attempts, newest first."""
     return node_health.filter(F.col("status").isin(*problem_statuses())).orderBy(
-        F.col("ingested_at").desc_nulls_last(), F.col("unique_id").asc_nulls_first(), *KEY_ASC
+        F.col("ingested_at").desc_nulls_last(), F.col("unique_id").asc_nulls_first(), *key_asc()
     ).select(*KEY, "resource_type", "unique_id", "status", "failures", "execution_seconds")
 
 
