@@ -1,0 +1,15 @@
+-- Captures needing action: not complete or staging not deleted.
+WITH run_health AS (SELECT r.workspace_id, r.job_id, r.job_run_id, r.repair_count, r.task_run_id, r.execution_count, r.task_key, r.upstream_result_state, r.capture_status, r.capture_error_code,
+       r.captured_at, r.staging_cleanup_status, r.staging_cleanup_error_code,
+       r.staging_cleanup_updated_at, r.staging_deleted_at, r.archive_sha256,
+       i.invocation_id, i.generated_at, i.dbt_version, i.adapter_type, i.command,
+       i.invocation_status, i.elapsed_seconds, i.total_nodes, i.success_nodes, i.warning_nodes,
+       i.failed_nodes, i.skipped_nodes
+FROM capture_registry r
+LEFT JOIN invocation_facts i ON r.workspace_id = i.workspace_id AND r.job_id = i.job_id AND r.job_run_id = i.job_run_id AND r.repair_count = i.repair_count AND r.task_run_id = i.task_run_id AND r.execution_count = i.execution_count AND r.invocation_id = i.invocation_id
+)
+SELECT workspace_id, job_id, job_run_id, repair_count, task_run_id, execution_count, upstream_result_state, capture_status, capture_error_code, staging_cleanup_status,
+       staging_cleanup_error_code, captured_at
+FROM run_health
+WHERE capture_status IN ('QUARANTINED', 'NOT_PRODUCED', 'RETRYABLE_ERROR', 'UPLOAD_FAILED')
+   OR staging_cleanup_status IS DISTINCT FROM 'DELETED'

@@ -1,0 +1,17 @@
+-- Labelled attempts side by side, each found or missing.
+WITH run_health AS (SELECT r.workspace_id, r.job_id, r.job_run_id, r.repair_count, r.task_run_id, r.execution_count, r.task_key, r.upstream_result_state, r.capture_status, r.capture_error_code,
+       r.captured_at, r.staging_cleanup_status, r.staging_cleanup_error_code,
+       r.staging_cleanup_updated_at, r.staging_deleted_at, r.archive_sha256,
+       i.invocation_id, i.generated_at, i.dbt_version, i.adapter_type, i.command,
+       i.invocation_status, i.elapsed_seconds, i.total_nodes, i.success_nodes, i.warning_nodes,
+       i.failed_nodes, i.skipped_nodes
+FROM capture_registry r
+LEFT JOIN invocation_facts i ON r.workspace_id = i.workspace_id AND r.job_id = i.job_id AND r.job_run_id = i.job_run_id AND r.repair_count = i.repair_count AND r.task_run_id = i.task_run_id AND r.execution_count = i.execution_count AND r.invocation_id = i.invocation_id
+)
+SELECT p.phase_order, p.phase,
+       CASE WHEN h.workspace_id IS NULL THEN 'MISSING' ELSE 'FOUND' END AS match_status,
+       h.generated_at, h.captured_at, h.upstream_result_state, h.capture_status,
+       h.staging_cleanup_status, h.invocation_status, h.elapsed_seconds, h.total_nodes,
+       h.success_nodes, h.warning_nodes, h.failed_nodes, h.skipped_nodes
+FROM comparison_phases p
+LEFT JOIN run_health h ON p.workspace_id = h.workspace_id AND p.job_id = h.job_id AND p.job_run_id = h.job_run_id AND p.repair_count = h.repair_count AND p.task_run_id = h.task_run_id AND p.execution_count = h.execution_count
