@@ -46,11 +46,16 @@ def ensure_session_settings(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "runwarden") -> SparkSession:
-    """Create (or reuse) a session with the required and recommended settings."""
+                  app_name: str = "runwarden", driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the required and recommended settings.
+
+    In local mode all executors live in the driver's JVM, so ``driver_memory``
+    is the heap every task shares; it applies only when this call starts the JVM.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
