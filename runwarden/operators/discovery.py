@@ -232,8 +232,10 @@ def correlate_staging(attempts: DataFrame, runs: DataFrame, tasks: DataFrame) ->
     repaired = runs.select("workspace_id", "job_id", F.col("run_id").alias("job_run_id"),
                            F.explode_outer("repair_history").alias("entry")) \
         .select(*RUN, F.explode("entry.task_run_ids").alias("task_run_id"))
-    states = tasks.groupBy(*TASK_RUN).agg(F.min(task_result_state(
-        F.col("result_state"), F.col("termination_code"))).alias("_state"))
+    # Normalize in a projection (common subexpressions are shared there), then aggregate.
+    states = tasks.select(*TASK_RUN, task_result_state(
+        F.col("result_state"), F.col("termination_code")).alias("_state")) \
+        .groupBy(*TASK_RUN).agg(F.min("_state").alias("_state"))
     allowed = (tasks.select(*TASK_RUN).unionByName(repaired.select(*TASK_RUN)).distinct()
                .withColumn("_allowed", F.lit(True)))
     leaves = attempts.filter(F.col("error_code").isNull()).select(*KEY)

@@ -46,7 +46,7 @@ def ensure_session_settings(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "runwarden", driver_memory: str = "16g") -> SparkSession:
+                  app_name: str = "runwarden", driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the required and recommended settings.
 
     In local mode all executors live in the driver's JVM, so ``driver_memory``
