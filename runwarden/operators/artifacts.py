@@ -50,7 +50,7 @@ from runwarden.schemas import (
     FAILED_STATUSES, KEY, KNOWN_NODE_STATUSES, PARSER_VERSION, SKIPPED_STATUSES,
     SUCCESS_STATUSES, WARNING_STATUSES,
 )
-from runwarden.session import ensure_session_settings
+from runwarden.session import ensure_session_settings, work_root
 
 MAX_MEMBER_BYTES = 50 * 1024 * 1024
 COMMANDS = ["build", "run", "seed", "test", "snapshot", "source"]
@@ -185,13 +185,18 @@ _DOCUMENT_FIELDS = {
 
 
 def parse_artifacts(pairs: DataFrame, manifest_schema: str,
-                    run_results_schema: str) -> ParsedArtifacts:
+                    run_results_schema: str, materialize: bool = True) -> ParsedArtifacts:
     """Parse and validate artifact pairs.
 
     ``pairs`` has KEY, ``manifest`` and ``run_results`` (bytes) and
     ``error_code``, a code found before parsing (such as a missing member);
     rows carrying one keep it and are not parsed further. The work is split
     into successive projections so each value is extracted once.
+
+    With ``materialize`` the parsed documents are checkpointed to the
+    session's checkpoint folder: attempts, result rows and node definitions
+    all derive from them, so each file is read and parsed once, and a lost
+    executor recomputes from the checkpoint instead of from the raw files.
     """
     ensure_session_settings(pairs.sparkSession)
     base = pairs.select(*KEY, "manifest", F.col("error_code").alias("input_code"),
@@ -262,6 +267,9 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
         c("m_schema_ok").alias("manifest_schema_version"),
         c("r_schema_ok").alias("run_results_schema_version"))
     docs = optimizer_barrier(docs)
+    if materialize:
+        work_root(docs.sparkSession)
+        docs = docs.checkpoint(eager=True)
 
     # Explode only documents that passed, by nulling the others' arrays. A
     # filter here would be pushed below the projections above and inline
