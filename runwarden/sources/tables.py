@@ -63,7 +63,8 @@ def read_typed(spark: SparkSession, root: str, name: str, schema: T.StructType)
 def read_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a fact table with its fixed schema; an absent table reads as empty.
 
-    A table whose files lack a declared column fails with ``ValueError``.
+    A table whose files lack a required column fails with ``ValueError``; an
+    optional column the files lack reads as null.
     """
     schema = schemas.FACT_SCHEMAS[name]
     try:
@@ -72,6 +73,13 @@ def read_fact(spark: SparkSession, root: str, name: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             return spark.createDataFrame([], schema)
         raise
+    required = set(schemas.REQUIRED_COLUMNS[name])
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    lacking = [c for c in missing if c in required]
+    if lacking:
+        raise ValueError(f"{name} lacks required columns: {', '.join(lacking)}")
+    for column in missing:
+        df = df.withColumn(column, F.lit(None).cast(schema[column].dataType))
     return apply_schema(df, schema)
 
 

@@ -149,3 +149,17 @@ def test_record_cleanup(spark):
                       for r in merges.rejected_cleanup_reports(reports).collect())
     assert rejected == [(4, "BOTH_OUTCOMES_SET"), (4, "CLEANUP_CODE_INVALID")]
     assert KEY[0] in out.columns
+
+
+def test_fact_tables_read_with_fixed_schemas(spark, tmp_path):
+    from runwarden.sources import tables
+
+    root = str(tmp_path)
+    assert tables.read_fact(spark, root, "invocation_facts").count() == 0
+    registry = spark.createDataFrame([reg(1, "COMPLETE")], schemas.REGISTRY)
+    registry.drop("archive_path").write.parquet(tables.table_path(root, "capture_registry"))
+    read = tables.read_fact(spark, root, "capture_registry").collect()
+    assert read[0].archive_path is None and read[0].capture_status == "COMPLETE"
+    registry.drop("captured_at").write.parquet(tables.table_path(root, "node_result_facts"))
+    with pytest.raises(ValueError):
+        tables.read_fact(spark, root, "node_result_facts")
