@@ -96,6 +96,15 @@ def lookup_attempts(registry: DataFrame, pairs: DataFrame) -> DataFrame:
         "archive_sha256", "archive_bytes", "file_count", "invocation_id", "parser_version")
 
 
+def lookup_by_key(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` (registry, run health or node health) for the given attempt keys.
+
+    ``keys`` is a short operator-supplied list; it is broadcast only after its
+    size is checked.
+    """
+    return df.join(broadcast_if_small(keys.select(*KEY).distinct()), KEY, "left_semi")
+
+
 COMPARE_ATTEMPT_COLUMNS = [
     "generated_at", "captured_at", "upstream_result_state", "capture_status",
     "staging_cleanup_status", "invocation_status", "elapsed_seconds", *NODE_COUNTS,

@@ -14,14 +14,14 @@ from runwarden.sources.tables import apply_schema, read_table
 
 
 def load_csv_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV seed with declared column types.
+    """Read a headed CSV seed with declared column types, binding columns by header name.
 
-    ``enforceSchema`` is off so the header names are matched to the schema,
-    and ``FAILFAST`` makes a malformed value fail the load.
+    Values are read as text with ``FAILFAST`` (a malformed line fails the
+    load), then each declared column is taken by name and cast strictly, so
+    a value that does not fit its type fails the job instead of becoming null.
     """
-    df = (spark.read.schema(schema)
-          .option("header", True)
-          .option("enforceSchema", False)
+    df = (spark.read.option("header", True)
+          .option("inferSchema", False)
           .option("mode", "FAILFAST")
           .csv(path))
     return apply_schema(df, schema)

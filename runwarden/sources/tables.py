@@ -150,3 +150,33 @@ def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """A file-stream source path for table ``name``: its folder, or a glob on a single file."""
     path = table_path(root, name)
     return path if is_directory(spark, path) else path + "*"
+
+
+def materialize(df: DataFrame, name: str, kind: str, path: str | None = None) -> DataFrame:
+    """Publish a model as a fully rebuilt table (written to ``path``) or as a view.
+
+    Both register ``name`` in the session catalog as a temporary view, so SQL
+    over the session sees the model under its name.
+    """
+    if kind == "table":
+        if path is None:
+            raise ValueError("a table needs a path to be written to")
+        df = write_version(df, path, "overwrite")
+    elif kind != "view":
+        raise ValueError(f"unknown materialization: {kind}")
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def write_facts(facts: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write fact tables under ``root`` with their fixed schemas, in the order given.
+
+    Each table is checked against its schema first (required columns must
+    exist) and written as ``<root>/<name>.parquet``; the written tables are
+    returned read back.
+    """
+    written = {}
+    for name, df in facts.items():
+        schema = schemas.FACT_SCHEMAS[name]
+        written[name] = write_version(apply_schema(df, schema), table_path(root, name))
+    return written
