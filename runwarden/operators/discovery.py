@@ -176,11 +176,13 @@ def staged_attempts(files: DataFrame, staging_root: str) -> DataFrame:
         bad_ids = bad_ids | F.col(k).isNull()
     for k in ["workspace_id", "job_id", "job_run_id", "task_run_id"]:
         bad_ids = bad_ids | (F.col(k) < 1)
-    same_key = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
-    return parsed.withColumn(
-        "error_code",
+    # Leaves per key, counted with a partial aggregate and joined back, so a key
+    # staged very many times is split by adaptive skew handling, not sent to one task.
+    per_key = parsed.filter(~bad_ids).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_leaves"))
+    return parsed.join(per_key, KEY, "left").select(
+        "path", *KEY,
         F.when(bad_ids, F.lit("RUN_IDENTIFIER_INVALID"))
-        .when(same_key > 1, F.lit("DUPLICATE_ATTEMPT_STAGING")))
+        .when(F.col("_leaves") > 1, F.lit("DUPLICATE_ATTEMPT_STAGING")).alias("error_code"))
 
 
 def staged_artifacts(files: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = No
     spark = inputs.registry.sparkSession
     now = cfg.now
 
-    state = facts.capture_state(inputs.registry, inputs.invocations, inputs.nodes)
+    state = write_version(facts.capture_state(inputs.registry, inputs.invocations, inputs.nodes),
+                          f"{out_dir}/work/capture_state")
     runs = discovery.listed_runs(inputs.job_runs, now, cfg.lookback_days)
     tasks = discovery.tasks_of(runs, cfg.task_key)
     attempts = write_version(discovery.staged_attempts(inputs.staged_files, cfg.staging_root),
