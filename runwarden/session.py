@@ -17,6 +17,7 @@ creates a local session for development and tests.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -96,6 +97,6 @@ def work_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the work root for one written table version."""
     root = work_root(spark)
-    if "://" not in root and not root.startswith("/"):
+    if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", root) and not root.startswith("/"):
         root = os.path.abspath(root)
     return f"{root}/runwarden/{name}/version-{uuid.uuid4().hex}"
