@@ -48,3 +48,11 @@ def test_write_facts_round_trip(spark, tmp_path):
     assert written["node_result_facts"].count() == again.count() == 1
     picked = reports.lookup_by_key(again, again.select(*schemas.KEY))
     assert picked.count() == 1
+
+
+def test_output_folders_stay_under_the_checkpoint_folder(spark):
+    from runwarden.session import new_output_dir, work_root
+
+    root = work_root(spark)
+    path = new_output_dir(spark, "example")
+    assert path.startswith(root + "/runwarden/example/version-")
