@@ -53,9 +53,14 @@ def sweep_batch(spark: SparkSession, root: str, history_dir: str, state_dir: str
 
 
 def capture_stream(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the collector stream over the snapshots available now; one summary row per batch."""
-    base = new_output_dir(spark, "capture_stream")
+                   max_files_per_trigger: int | None = None,
+                   base_dir: str | None = None) -> DataFrame:
+    """Run the collector stream over the snapshots available now; one summary row per batch.
+
+    ``base_dir`` holds the checkpoint, run history and per-batch state; pass
+    the same folder again to resume a stopped stream (a new one by default).
+    """
+    base = base_dir or new_output_dir(spark, "capture_stream")
     history_dir, state_dir = f"{base}/history", f"{base}/state"
     query = (snapshot_stream(spark, root, max_files_per_trigger).writeStream
              .foreachBatch(sweep_batch(spark, root, history_dir, state_dir,

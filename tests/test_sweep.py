@@ -53,3 +53,15 @@ def test_stream_equals_batch_sweep(spark, small_root, first):
     streamed = summaries[0]
     for counter in sweep.COUNTERS:
         assert streamed[counter] == batch[counter], counter
+
+
+def test_stream_restart_resumes_without_duplicates(spark, small_root):
+    base = new_output_dir(spark, "capture_stream")
+    first_run = capture_stream.capture_stream(spark, small_root, base_dir=base).collect()
+    registry_before = spark.read.parquet(f"{base}/state/batch=0/capture_registry")
+    rows_before = registry_before.count()
+    again = capture_stream.capture_stream(spark, small_root, base_dir=base).collect()
+    assert len(again) == len(first_run) == 1
+    after = spark.read.parquet(f"{base}/state/batch=0/capture_registry")
+    assert after.count() == rows_before
+    assert after.exceptAll(registry_before).count() == 0
