@@ -215,7 +215,11 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFram
     return ranked.mapInArrow(place, f"{_PIECES}, sequence_id long, offset long")
 
 
-def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+def default_tokenizer() -> str:
+    """The vocabulary file used unless told otherwise, in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The whole corpus in as few 4096-token training sequences as the packer manages."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(read_table(spark, root, "documents"), path)
+    return pack(read_table(spark, root, "documents"), default_tokenizer())
