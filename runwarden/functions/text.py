@@ -38,24 +38,28 @@ def numeric_id(column: Column, dtype: str = "bigint", signed: bool = True) -> Co
     return F.when(is_digits(column, signed), column.try_cast(dtype))
 
 
-# ISO 8601 date-time subset accepted in artifact files: a calendar date,
-# optionally 'T' or space and hh:mm[:ss[.fraction]], optionally 'Z' or
-# an offset +hh:mm.
+# ISO 8601 date-times: a calendar date, then optionally 'T' or a space, a time to the hour,
+# minute or second with a fraction, and 'Z' or an offset. Date, time and offset may each
+# be written with separators or without.
 _ISO = (
-    "\\A([0-9]{4}-[0-9]{2}-[0-9]{2})"
-    "(?:[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(?:\\.[0-9]{1,9})?)?)?"
-    "(Z|[+-][0-9]{2}:[0-9]{2})?\\z"
+    r"\A(\d{4})(-?)(\d{2})\2(\d{2})"
+    r"(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?)?"
+    r"(?:Z|([+-]\d{2})(?::?(\d{2}))?)?)?\z"
 )
 
 
 def parse_iso_utc(column: Column) -> Column:
     """Parse ISO 8601 text to a timestamp; zone-less text is UTC, offsets honoured.
 
-    The text must have the accepted shape; Spark's cast then checks the
-    calendar (an impossible date or time gives null). Zone-less text is read
-    in the session time zone, which the jobs pin to UTC.
+    Text of another shape, or naming an impossible date, time or offset, gives null.
     """
-    return F.when(column.rlike(_ISO), column.try_cast("timestamp"))
+    def part(number: int, default: str = "00") -> Column:
+        found = F.regexp_extract(column, _ISO, number)
+        return F.when(found == "", default).otherwise(found)
+
+    written = F.concat(part(1), F.lit("-"), part(3), F.lit("-"), part(4), F.lit("T"), part(5), F.lit(":"), part(6),
+                       F.lit(":"), part(7), F.lit("."), part(8, "0"), part(9, "+00"), F.lit(":"), part(10))
+    return F.when(column.rlike(_ISO), written.try_cast("timestamp"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

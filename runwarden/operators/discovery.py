@@ -287,7 +287,7 @@ def rank_backlog(gaps: DataFrame, incomplete: DataFrame, budget: int | None = 10
 
     Gaps come first by run start, then never-seen attempts by run start and
     task run id, then retries by their oldest capture. Ranking is numbered
-    with ``number_within`` so one large job still spreads over many tasks.
+    by hour with ``number_within``, so one large job still spreads over many tasks.
     """
     check_budget(budget)
     backlog = (gaps.select(*KEY, F.lit("gap").alias("kind"), "run_start_time",
@@ -302,7 +302,8 @@ def rank_backlog(gaps: DataFrame, incomplete: DataFrame, budget: int | None = 10
         "_t2", F.when(F.col("_kind") == 1, F.col("task_run_id")))
     order = [F.col("_kind").asc(), F.col("_t1").asc_nulls_first(),
              F.col("_t2").asc_nulls_first(), *[F.col(k).asc_nulls_first() for k in KEY]]
-    ranked = number_within(backlog, ["workspace_id", "job_id"], order, "backlog_rank")
+    hour = F.struct("_kind", F.date_trunc("hour", "_t1").alias("hour"))
+    ranked = number_within(backlog, ["workspace_id", "job_id"], hour, order, "backlog_rank")
     selected = F.lit(True) if budget is None else F.col("backlog_rank") <= budget
     return ranked.select(*KEY, "kind", "backlog_rank", selected.alias("selected"))
 

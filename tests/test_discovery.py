@@ -172,13 +172,35 @@ def test_backlog_order_and_budget(spark):
         (11, "retry", 3, False), (12, "retry", 2, True), (13, "unseen", 1, True)]
 
 
+def test_backlog_ranks_are_dense_at_any_size(spark):
+    n = 100_000
+    base = spark.range(n).select(
+        F.lit(1).cast("long").alias("workspace_id"), F.when(F.col("id") % 3 > 0, 7).otherwise(F.col("id") % 2).cast("long").alias("job_id"),
+        F.col("id").alias("job_run_id"), F.lit(0).alias("repair_count"), (F.col("id") * 7919 % n).alias("task_run_id"),
+        F.lit(1).alias("execution_count"),
+        F.timestamp_seconds(F.lit(1_760_000_000) + F.col("id") * 104_729 % 5_000_000).alias("run_start_time"),
+        F.when(F.col("id") % 5 < 2, "retry").otherwise("unseen").alias("kind"),
+        F.timestamp_seconds(F.lit(1_770_000_000) + F.col("id") * 1_299_709 % 700_000).alias("last_captured_at"))
+    gaps = base.filter("job_run_id % 11 = 0").drop("kind", "last_captured_at")
+    ranked = discovery.rank_backlog(gaps, base.filter("job_run_id % 11 > 0"), budget=100).toPandas()
+    full = ranked.merge(base.drop("kind").toPandas(), on=KEY)
+    full["stage"] = full["kind"].map({"gap": 0, "unseen": 1, "retry": 2})
+    full["time"] = full["last_captured_at"].where(full["kind"] == "retry", full["run_start_time"])
+    full["tie"] = full["task_run_id"].where(full["kind"] == "unseen", 0)
+    assert len(full) == n
+    for _, job in full.groupby("job_id"):
+        ordered = job.sort_values(["stage", "time", "tie", *KEY])
+        assert ordered["backlog_rank"].tolist() == list(range(1, len(job) + 1))
+        assert job["selected"].sum() == 100
+
+
 def test_ranking_spreads_one_large_job(spark):
     from runwarden.functions.ranking import number_within
 
     df = spark.range(0, 5000).select(
         F.when(F.col("id") % 10 == 0, F.lit(2)).otherwise(F.lit(1)).alias("job"),
         (F.col("id") * 7919 % 5000).alias("t"))
-    ranked = number_within(df, ["job"], [F.col("t").asc()], "rank", partitions=7)
+    ranked = number_within(df, ["job"], F.floor(F.col("t") / 100), [F.col("t").asc()], "rank")
     got = {(r.job, r.t): r.rank for r in ranked.collect()}
     for job in (1, 2):
         ts_sorted = sorted(t for j, t in got if j == job)

@@ -35,6 +35,8 @@ def test_no_python_and_no_single_partition_in_relational_jobs(spark, root):
         assert "SinglePartition" not in text
 
 
-def test_backlog_ranking_is_range_partitioned(spark, root):
-    text = plan_text(discovery.rank_backlog(spark, root))
-    assert "rangepartitioning" in text
+def test_backlog_ranking_splits_jobs_by_hour(spark, root):
+    """Rows are sorted within a job's hours; only the hours' sizes are summed per job."""
+    ranks = [line for line in plan_text(discovery.rank_backlog(spark, root)).splitlines()
+             if "Window [row_number()" in line]
+    assert ranks and all("], [_at#" in line for line in ranks)
