@@ -112,14 +112,14 @@ def _text_of(raw: Column) -> Column:
 
 def _parsed(text: Column) -> tuple[Column, Column, Column]:
     """(variant, json_ok, root_is_object) for decoded text."""
-    trimmed = F.trim(text, F.lit(" \t\n\r"))
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    closes = (F.when(first == "{", last == "}").when(first == "[", last == "]")
-              .when(first == '"', last == '"').otherwise(F.lit(True)))
-    variant = F.try_parse_json(text)
+    first = F.substring(F.trim(text, F.lit(" \t\n\r")), 1, 1)
+    # The parser ignores what follows a value. Inside an array whose end is known nothing can.
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = ((F.try_variant_get(enclosed, "$[1]", "string") == "end")
+             & F.try_variant_get(enclosed, "$[2]", "variant").isNull())
+    variant = vget(enclosed, "$[0]")
     ok = (text.isNotNull() & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-          & variant.isNotNull() & closes)
+          & F.coalesce(alone, F.lit(False)))
     return F.when(ok, variant), ok, ok & (first == "{")
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +25,15 @@ def null_counts(df: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
         .select(F.lit(model).alias("model"), "column_name", "failures")
 
 
-def unique(df: DataFrame, column: str) -> DataFrame:
-    """(value, occurrences) for every non-null value that occurs more than once."""
-    return (df.filter(F.col(column).isNotNull())
-            .groupBy(F.col(column).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .filter(F.col("occurrences") > 1))
+def unique(df: DataFrame, *columns: str) -> DataFrame:
+    """(value, occurrences) for every combination without nulls that occurs more than once.
+
+    Several columns are joined by a vertical bar in ``value``.
+    """
+    named = reduce(and_, [F.col(name).isNotNull() for name in columns])
+    counted = df.filter(named).groupBy(*columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    return counted.filter(F.col("occurrences") > 1).select(
+        F.concat_ws("|", *[F.col(name).cast("string") for name in columns]).alias("value"), "occurrences")
 
 
 def daily_observation_rules() -> Column:
@@ -55,43 +60,42 @@ def row_violations(df: DataFrame, rule: Column) -> DataFrame:
     return df.filter(rule)
 
 
-def reconcile_station_summary(summary: DataFrame, observations: DataFrame) -> DataFrame:
-    """Station ids whose summary row disagrees with a recomputation from observations.
+def reconcile(actual: DataFrame, expected: DataFrame, keys: Sequence[str], exact: Sequence[str] = (),
+              tolerances: dict[str, float] | None = None, rules: Column | None = None) -> DataFrame:
+    """Keys of ``actual`` rows that differ from ``expected``, and of rows found on one side only.
 
-    A full outer match on non-null ``station_id``; one output row per failing
-    matched or unmatched pair.
+    Rows match on equal non-null keys. Columns in ``exact`` must be equal and those in
+    ``tolerances`` within their tolerance; ``rules`` is true for a row that is wrong by
+    itself and may read the columns of either side as ``actual.x`` and ``expected.x``. One
+    row comes out per failing pair.
     """
-    a = summary.alias("a")
-    e = station_expectation(observations).alias("e")
-    joined = a.join(e, F.col("a.station_id") == F.col("e.station_id"), "full_outer")
-
-    def ac(name: str) -> Column:
-        return F.col(f"a.{name}")
-
-    def ec(name: str) -> Column:
-        return F.col(f"e.{name}")
-
-    rule = ac("station_id").isNull() | ec("station_id").isNull()
-    for name in ["station_name", "first_observation_date", "last_observation_date",
-                 "observation_days", "average_mean_temp_c", "period_min_temp_c",
-                 "period_max_temp_c", "total_precipitation_mm", "wet_days"]:
-        rule = rule | ac(name).isNull()
-    rule = (rule
-            | (ec("station_names") != 1)
-            | (ac("first_observation_date") > ac("last_observation_date"))
-            | (ac("observation_days") <= 0)
-            | (ac("wet_days") < 0)
-            | (ac("wet_days") > ac("observation_days"))
-            | (ac("total_precipitation_mm") < 0)
-            | (ac("average_mean_temp_c") < ac("period_min_temp_c"))
-            | (ac("average_mean_temp_c") > ac("period_max_temp_c"))
-            | (ac("observation_days") != ec("observation_days"))
-            | (ac("first_observation_date") != ec("first_observation_date"))
-            | (ac("last_observation_date") != ec("last_observation_date"))
-            | (F.abs(ac("average_mean_temp_c") - ec("average_mean_temp_c")) > 0.01)
-            | (F.abs(ac("period_min_temp_c") - ec("period_min_temp_c")) > 0.01)
-            | (F.abs(ac("period_max_temp_c") - ec("period_max_temp_c")) > 0.01)
-            | (ac("wet_days") != ec("wet_days"))
-            | (F.abs(ac("total_precipitation_mm") - ec("total_precipitation_mm")) > 0.01))
-    return joined.filter(rule).select(
-        F.coalesce(ac("station_id"), ec("station_id")).alias("station_id"))
+    sides = [side.select(F.struct(*side.columns).alias(name)) for side, name in
+             ((actual, "actual"), (expected, "expected"))]
+    same = [F.col(f"actual.{key}") == F.col(f"expected.{key}") for key in keys]
+    pairs = sides[0].join(sides[1], reduce(and_, same), "full_outer")
+    apart = [F.col(f"actual.{name}") != F.col(f"expected.{name}") for name in exact]
+    apart += [F.abs(F.col(f"actual.{name}") - F.col(f"expected.{name}")) > tolerance
+              for name, tolerance in (tolerances or {}).items()]
+    failures = [F.col("actual").isNull(), F.col("expected").isNull(), *apart]
+    if rules is not None:
+        failures.append(rules)
+    return pairs.filter(reduce(or_, [F.coalesce(failed, F.lit(False)) for failed in failures])).select(
+        *[F.coalesce(f"actual.{key}", f"expected.{key}").alias(key) for key in keys])
+
+
+def station_summary_mismatches(summary: DataFrame, observations: DataFrame) -> DataFrame:
+    """Station ids whose summary row disagrees with a recomputation from observations."""
+    def between(low: str, value: str, high: str) -> Column:
+        return ~F.col(f"actual.{value}").between(F.col(f"actual.{low}"), F.col(f"actual.{high}"))
+
+    own = F.col("actual")
+    incomplete = reduce(or_, [own[name].isNull() for name in summary.columns])
+    impossible = (
+        (F.col("expected.station_names") != 1) | (own["observation_days"] < 1) | (own["wet_days"] < 0)
+        | (own["total_precipitation_mm"] < 0) | (own["wet_days"] > own["observation_days"])
+        | between("first_observation_date", "last_observation_date", "last_observation_date")
+        | between("period_min_temp_c", "average_mean_temp_c", "period_max_temp_c"))
+    measured = ["average_mean_temp_c", "period_min_temp_c", "period_max_temp_c", "total_precipitation_mm"]
+    counted = [name for name in summary.columns if name not in ("station_id", "station_name", *measured)]
+    return reconcile(summary, station_expectation(observations), ["station_id"], counted,
+                     dict.fromkeys(measured, 0.01), incomplete | impossible)

@@ -112,7 +112,7 @@ def daily_observation_violations(spark: SparkSession, root: str) -> DataFrame:
 def station_summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Station ids whose summary row disagrees with a recomputation."""
     observations = daily_observations_model(spark, root)
-    return quality.reconcile_station_summary(models.station_summary(observations), observations)
+    return quality.station_summary_mismatches(models.station_summary(observations), observations)
 
 
 @dataclass
@@ -158,7 +158,7 @@ def build_models(spark: SparkSession, taxi_seed: DataFrame, weather_seed: DataFr
     ranges = quality.row_violations(observations, quality.daily_observation_rules()).agg(
         F.count(F.lit(1)).alias("failures")).select(
         F.lit("daily_observation_ranges").alias("test_name"), "failures")
-    invariants = quality.reconcile_station_summary(summary, observations).agg(
+    invariants = quality.station_summary_mismatches(summary, observations).agg(
         F.count(F.lit(1)).alias("failures")).select(
         F.lit("station_summary_invariants").alias("test_name"), "failures")
     tests = (not_null.unionByName(unique_tests).unionByName(ranges).unionByName(invariants)

@@ -69,7 +69,7 @@ def test_daily_observations_and_summary(spark):
     violations = quality.row_violations(obs, quality.daily_observation_rules())
     assert sorted(r.observation_date.day for r in violations.collect()) == [1, 3, 3]
     reconciled = [r.station_id for r in
-                  quality.reconcile_station_summary(models.station_summary(obs), obs).collect()]
+                  quality.station_summary_mismatches(models.station_summary(obs), obs).collect()]
     # the null id is unmatched on both sides, so it gives two rows
     assert Counter(reconciled) == Counter(["WS1", "WS1", "ws1", None, None])
 
