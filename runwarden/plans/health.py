@@ -177,20 +177,27 @@ def evidence_coverage(spark: SparkSession, root: str) -> DataFrame:
     return timelines.evidence_coverage(job_health(spark, root))
 
 
+def register_views(registry: DataFrame, invocations: DataFrame, nodes: DataFrame,
+                   job_runs: DataFrame | None = None, task_runs: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Register the health views over the given facts; the job views need job and task run health."""
+    views = {"run_health": facts.run_health(registry, invocations),
+             "node_health": facts.node_health(registry, invocations, nodes)}
+    if job_runs is not None and task_runs is not None:
+        views |= {"job_run_health": job_runs, "task_run_health": task_runs,
+                  "job_health": timelines.job_health(job_runs, task_runs, views["run_health"])}
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views
+
+
 def publish_views(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
                   with_timelines: bool | None = None) -> dict[str, DataFrame]:
     """Register the health views; the three timeline views only when timelines are readable."""
-    views = {"run_health": run_health(spark, root), "node_health": node_health(spark, root)}
     if with_timelines is None:
         with_timelines = _timelines_readable(spark, root)
-    if with_timelines:
-        views["job_run_health"] = job_run_health(spark, root, now)
-        views["task_run_health"] = task_run_health(spark, root, now)
-        views["job_health"] = timelines.job_health(views["job_run_health"],
-                                                   views["task_run_health"], views["run_health"])
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return views
+    runs = (job_run_health(spark, root, now), task_run_health(spark, root, now)) if with_timelines else ()
+    return register_views(tables.registry(spark, root), tables.invocations(spark, root),
+                          tables.node_results(spark, root), *runs)
 
 
 def _timelines_readable(spark: SparkSession, root: str) -> bool:
@@ -211,7 +218,3 @@ def publish_health_views(spark: SparkSession, root: str) -> DataFrame:
             F.lit(name).alias("view_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def keys_of(df: DataFrame) -> DataFrame:
-    return df.select(*KEY)

@@ -9,6 +9,9 @@ each output under ``out_dir`` in this order:
 3. ``capture_registry/``: the registry with new rows merged and cleanup
    reports applied.
 
+The health views are then registered over the new tables, or over the old ones when a
+sweep fails before it has written new ones.
+
 Facts are written before the registry marks an attempt terminal, so an
 interrupted sweep leaves at worst facts without a registry row, which the
 next sweep recaptures and repairs. Running a sweep again over its own output
@@ -26,8 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwarden.operators import archives, artifacts, capture, discovery, facts, merges
+from runwarden.plans import health
 from runwarden.plans.settings import (
-    BUILD_TASK_KEY, DEFAULT_BUDGET, DEFAULT_LOOKBACK_DAYS, DEFAULT_NOW, EVIDENCE_ROOT,
+    BUILD_TASK_KEY, DEFAULT_LOOKBACK_DAYS, DEFAULT_NOW, EVIDENCE_ROOT,
     MANIFEST_SCHEMA, RUN_RESULTS_SCHEMA, STAGING_ROOT,
 )
 from runwarden.schemas import KEY
@@ -47,13 +51,15 @@ class SweepInputs:
     nodes: DataFrame
     store_parts: list[str]
     cleanup_reports: DataFrame
+    job_run_health: DataFrame | None = None
+    task_run_health: DataFrame | None = None
 
 
 @dataclass
 class SweepConfig:
     now: datetime = DEFAULT_NOW
     lookback_days: int = DEFAULT_LOOKBACK_DAYS
-    budget: int | None = DEFAULT_BUDGET
+    budget: int | None = None
     task_key: str = BUILD_TASK_KEY
     staging_root: str = STAGING_ROOT
     evidence_root: str = EVIDENCE_ROOT
@@ -82,7 +88,9 @@ def inputs_from_root(spark: SparkSession, root: str) -> SweepInputs:
         registry=tables.registry(spark, root), invocations=tables.invocations(spark, root),
         nodes=tables.node_results(spark, root),
         store_parts=[tables.table_path(root, "archive_store")],
-        cleanup_reports=tables.cleanup_results(spark, root))
+        cleanup_reports=tables.cleanup_results(spark, root),
+        job_run_health=health.job_run_health(spark, root),
+        task_run_health=health.task_run_health(spark, root))
 
 
 def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = None,
@@ -101,6 +109,8 @@ def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = No
     discovery.check_budget(cfg.budget)
     spark = inputs.registry.sparkSession
     now = cfg.now
+    health.register_views(inputs.registry, inputs.invocations, inputs.nodes,
+                          inputs.job_run_health, inputs.task_run_health)
 
     state = write_version(facts.capture_state(inputs.registry, inputs.invocations, inputs.nodes),
                           f"{out_dir}/work/capture_state")
@@ -174,16 +184,25 @@ def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = No
                            f"{out_dir}/work/registry_merged")
 
     # Cleanup: apply deletion reports to terminal rows still pending.
+    reports = _reports_after_capture(inputs.cleanup_reports, merged)
     pending = discovery.cleanup_candidates(facts.capture_state(merged, invocations, nodes))
-    registry = write_version(merges.record_cleanup(merged, inputs.cleanup_reports),
+    registry = write_version(merges.record_cleanup(merged, reports),
                              f"{out_dir}/capture_registry")
-    cleanup = (pending.select(*KEY).join(merges.latest_cleanup_reports(inputs.cleanup_reports),
+    cleanup = (pending.select(*KEY).join(merges.latest_cleanup_reports(reports),
                                          KEY, "inner"))
+    health.register_views(registry, invocations, nodes, inputs.job_run_health, inputs.task_run_health)
     summary = sweep_summary(attempts, correlated, state, backlog, outcomes, cleanup)
     return SweepResult(out_dir, backlog, outcomes, registry, invocations, nodes, store_parts,
                        summary)
 
 
+def _reports_after_capture(reports: DataFrame, registry: DataFrame) -> DataFrame:
+    """Deletion reports no older than the attempt's capture; staging seen since then still exists."""
+    captured = registry.groupBy(*KEY).agg(F.max("captured_at").alias("_captured_at"))
+    current = reports.join(captured, KEY).filter(F.col("reported_at") >= F.col("_captured_at"))
+    return current.select(reports.columns)
+
+
 COUNTERS = ["discovered", "discovery_gaps", "gaps_recorded", "terminal_skipped", "attempted",
             "captured", "cleaned", "failed", "deferred"]
 

@@ -37,7 +37,8 @@ def _state_inputs(spark: SparkSession, root: str, state_dir: str, batch_id: int,
     return SweepInputs(job_runs=latest_runs(read_history(spark, history_dir)),
                        staged_files=base.staged_files, registry=registry,
                        invocations=invocations, nodes=nodes, store_parts=store_parts,
-                       cleanup_reports=base.cleanup_reports)
+                       cleanup_reports=base.cleanup_reports, job_run_health=base.job_run_health,
+                       task_run_health=base.task_run_health)
 
 
 def sweep_batch(spark: SparkSession, root: str, history_dir: str, state_dir: str,

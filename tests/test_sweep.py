@@ -46,6 +46,17 @@ def test_second_sweep_changes_nothing(spark, small_root, first):
     assert repair.join(captured, facts.KEY, "left_semi").count() == 0
 
 
+def test_views_show_the_new_tables(spark, small_root):
+    result = sweep.run_sweep(sweep.inputs_from_root(spark, small_root), new_output_dir(spark, "sweep"))
+    captured = result.outcomes.filter("capture_status = 'COMPLETE'").select(*facts.KEY)
+    assert captured.count() > 0
+    assert captured.join(spark.table("run_health"), facts.KEY, "left_anti").count() == 0
+    assert spark.table("job_health").columns and spark.table("node_health").count() > 0
+    # staging seen by this sweep isn't recorded as deleted by an older report
+    deleted = result.registry.join(captured, facts.KEY, "left_semi").filter("staging_deleted_at < captured_at")
+    assert deleted.count() == 0
+
+
 def test_stream_equals_batch_sweep(spark, small_root, first):
     summaries = capture_stream.capture_stream(spark, small_root).collect()
     batch = first.summary.collect()[0]
