@@ -28,8 +28,12 @@ class Blocks:
         total = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
         self.count = int(total) // size + 1
         self.columns = rows.columns
-        self.schema = rows.schema
-        self.rows = rows.withColumn("_block", F.pmod(F.xxhash64(*keys), F.lit(self.count))).repartition("_block")
+        # Columns that only pass through travel in one struct, whatever their names are.
+        self.used = sorted({*keys, text})
+        self.others = [name for name in rows.columns if name not in self.used]
+        packed = [F.struct(*self.others).alias("_others")] if self.others else []
+        self.rows = rows.select(
+            F.pmod(F.xxhash64(*keys), F.lit(self.count)).alias("_block"), *self.used, *packed).repartition("_block")
 
     def send(self, find: Callable[[pa.Table, dict[int, np.ndarray]], tuple[np.ndarray, np.ndarray]], topic: int,
              answers: DataFrame | None = None) -> DataFrame:
@@ -56,13 +60,18 @@ class Blocks:
                added: str) -> DataFrame:
         """The documents with the columns of ``added``, which replace any of the same name."""
         new = T.StructType.fromDDL(added)
-        kept = [name for name in self.columns if name not in new.names]
-        schema = T.StructType([*(self.schema[name] for name in kept), *new.fields])
+        passed = [name for name in self.rows.columns if name != "_block"]
+        own = [f"_{name}" for name in new.names]
+        schema = T.StructType([*(self.rows.schema[name] for name in passed),
+                               *(T.StructField(name, field.dataType) for name, field in zip(own, new.fields))])
 
         def run(table: pa.Table, replies: pa.Table) -> pa.Table:
-            return pa.table([*(table[name] for name in kept), *complete(table, unpack(replies))], [*kept, *new.names])
+            return pa.table([*(table[name] for name in passed), *complete(table, unpack(replies))], [*passed, *own])
 
-        return self.rows.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(run, schema)
+        done = self.rows.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(run, schema)
+        kept = [F.col("_others")[name].alias(name) if name in self.others else F.col(name)
+                for name in self.columns if name not in new.names]
+        return done.select(*kept, *[F.col(f"_{name}").alias(name) for name in new.names])
 
 
 def answer(mail: DataFrame, kind: np.dtype, reply: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
