@@ -1,8 +1,9 @@
 """Link documents that share almost all of their word shingles, missing none.
 
 Few enough shingles may differ between two linked documents that, once the shingles are
-dealt into one more part than that, some part is the same in both. Documents sharing a
-part are candidates. Each is first compared with the smallest document at the part, which
+dealt into one more part than that, some part is the same in both. As more than one is, the parts
+that say least can be left out, so boilerplate proposes no pairs. Documents sharing a part
+are candidates. Each is first compared with one that leads many of its parts, which
 settles groups of copies; where candidates still lie in different components, signature
 trees are joined. Their nodes hold the combined token bitmap and the size range of the
 sets below, and a pair of nodes is followed only while its sets could overlap enough.
@@ -10,6 +11,8 @@ sets below, and a pair of nodes is followed only while its sets could overlap en
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +22,17 @@ from runwarden.llm.arrow import with_computed
 from runwarden.llm.components import connected_components
 from runwarden.llm.exchange import Blocks, answer, groups, look_up
 from runwarden.llm.hashing import mix, runs_of, slices, split_words, text_buffer
-from runwarden.sources.tables import read_table, write_new_version
+from runwarden.llm.storage import store
+from runwarden.sources.tables import read_table
 
 _PART = np.dtype([("key", "<u8"), ("owner", "<i8"), ("count", "<u4")])
 _LEADER = np.dtype([("key", "<u8"), ("owner", "<i8")])
 _BITS = 4096
 _FANOUT = 8
 _TREE_SETS = 1000
+#: Bounds of what is gathered to tell boilerplate; they change the cost, never the links.
+SAMPLED_DOCUMENTS = 5_000
+FREQUENT_SHINGLES = 100_000
 
 
 def shingle_sets(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,15 +61,36 @@ def _class_bounds(largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(key, set) for each part of each set; linked sets have a key in common.
+def frequent_shingles(rows: DataFrame, length: int) -> np.ndarray:
+    """Shingles that several of about SAMPLED_DOCUMENTS documents share, sorted.
+
+    They only say which parts to leave out first, so any answer gives the same links.
+    """
+    share = min(1.0, SAMPLED_DOCUMENTS / max(rows.count(), 1))
+    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, _ = shingle_sets(pa.Table.from_batches([batch]), length)
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], ["shingle"])
+
+    counted = sample.select("text").mapInArrow(listed, "shingle long").groupBy("shingle").count()
+    common = counted.filter("count > 2").orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES)
+    return np.sort(np.array([row["shingle"] for row in common.collect()], np.int64).view(np.uint64))
+
+
+def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(key, set) for the telling parts of each set; linked sets have a key in common.
 
     Sets are dealt by the size class of the larger of two linked ones, so a set near the
-    top of its class is dealt for the next one too.
+    top of its class is dealt for the next one too. With ``spare`` more parts than have to
+    be there, linked sets share more than ``spare``. All sets rank parts alike, so the most
+    telling one they share isn't among the last ``spare`` of either, which aren't sent.
     """
     sizes = np.diff(first)
     bounds = _class_bounds(int(sizes.max(initial=0)) * 100 // percent + 1)
     own = np.searchsorted(bounds, sizes, side="right") - 1
+    rare = ~np.isin(shingles, frequent)
     keys, owners = [], []
     for up in (0, 1):
         level = own + up
@@ -71,7 +99,7 @@ def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np
             used &= sizes * 100 >= percent * bounds[np.minimum(level, len(bounds) - 1)]
         largest = bounds[np.minimum(level + 1, len(bounds) - 1)] - 1
         different = 2 * largest * (100 - percent) // (100 + percent)
-        spare = 1 + different // 50  # common empty parts are no sign of likeness
+        spare = 1 + different // 2
         parts = np.where(used, different + 1 + spare, 0)
         begin = np.r_[0, np.cumsum(parts)]
         owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -80,12 +108,15 @@ def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np
         slot = begin[owner] + (mix(values ^ np.uint64(0x5bd1e995)) % parts[owner].astype(np.uint64)).astype(np.int64)
         sums = np.zeros(begin[-1], np.uint64)
         np.add.at(sums, slot, mix(values))
+        telling = [np.minimum(np.bincount(slot, weights, begin[-1]), 255).astype(np.uint64) for weights in (rare[kept], None)]
+        strength = (telling[0] << np.uint64(56)) | (telling[1] << np.uint64(48)) | (sums >> np.uint64(16))
         holder = np.repeat(np.arange(len(sizes)), parts)
-        empty = np.bincount(holder[sums == 0], minlength=len(sizes))
-        sent = (sums != 0) | (empty > spare)[holder]
-        number = np.arange(begin[-1]) - begin[holder]
-        keys.append(mix(sums + mix(number.astype(np.uint64) * np.uint64(1009) + level[holder].astype(np.uint64)))[sent])
-        owners.append(holder[sent])
+        order = np.lexsort((strength, holder))
+        sent = order[np.arange(len(order)) - begin[holder] >= spare[holder]]
+        holder = holder[sent]
+        number = (sent - begin[holder]).astype(np.uint64)
+        keys.append(mix(sums[sent] + mix(number * np.uint64(1009) + level[holder].astype(np.uint64))))
+        owners.append(holder)
     return np.concatenate(keys), np.concatenate(owners)
 
 
@@ -101,12 +132,16 @@ def _judge_parts(records: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, n
 
 
 def candidates(rows: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, ``leaders`` (the smallest document at each shared part) and the set, if any."""
+    """doc_id, n_shingles, ``leaders`` (the smallest document at each shared part) and the set, if any.
+
+    The first leader is the one at most of the parts.
+    """
     blocks = Blocks(rows, ["doc_id", "text"])
+    frequent = rows.sparkSession.sparkContext.broadcast(frequent_shingles(rows, length))
 
     def keyed(table: pa.Table) -> tuple[np.ndarray, ...]:
         shingles, first = shingle_sets(table, length)
-        keys, owners = part_keys(shingles, first, percent)
+        keys, owners = part_keys(shingles, first, percent, frequent.value)
         ids = table["doc_id"].combine_chunks()
         named = ~ids.is_null().to_numpy(zero_copy_only=False)[owners]
         ids = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -125,7 +160,12 @@ def candidates(rows: DataFrame, length: int, percent: int) -> DataFrame:
         shingles, first, keys, owners, ids = keyed(table)
         shared = np.frombuffer(answers.get(0, b""), _LEADER)
         known, at = look_up(keys, shared["key"])
-        pairs = np.unique(np.stack([owners[known], shared["owner"][at[known]]]), axis=1) if known.any() else np.zeros((2, 0), np.int64)
+        order = np.lexsort((shared["owner"][at[known]], owners[known])) if len(shared) else np.zeros(0, np.int64)
+        pairs = np.stack([owners[known], shared["owner"][at[known]]])[:, order] if len(shared) else np.zeros((2, 0), np.int64)
+        begins = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)][: pairs.shape[1]])
+        often = np.diff(np.r_[begins, pairs.shape[1]])
+        pairs = pairs[:, begins]
+        pairs = pairs[:, np.lexsort((np.where(pairs[1] == ids[pairs[0]], 0, -often), pairs[0]))]
         leaders = np.searchsorted(pairs[0], np.arange(table.num_rows + 1))
         sets = [shingles[a:b].tobytes() if leaders[row] < leaders[row + 1] else None
                 for row, (a, b) in enumerate(zip(first[:-1], first[1:]))]
@@ -190,7 +230,7 @@ def tree_join(sets: list[np.ndarray], components: np.ndarray, percent: int) -> l
     return links
 
 
-def _joined_trees(members: DataFrame, percent: int) -> DataFrame:
+def _joined_trees(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within each ``cluster`` of ``members`` that spans several components.
 
     Large components are split into parts of their own, so a part is never compared with
@@ -201,7 +241,7 @@ def _joined_trees(members: DataFrame, percent: int) -> DataFrame:
     placed = members.join(sizes.join(totals.filter("components > 1"), "cluster"), ["cluster", "component"])
     pure = F.col("own") >= _TREE_SETS
     placed = placed.select(
-        "doc_id", "cluster", "component", "n_shingles", "shingles",
+        "doc_id", "cluster", "component", "n_shingles",
         F.when(pure, F.col("component")).alias("pure"),
         F.when(pure, F.pmod(F.xxhash64("doc_id"), F.floor(F.col("own") / _TREE_SETS) + 1)).otherwise(
             F.pmod(F.xxhash64("component"), F.floor(F.col("all") / _TREE_SETS) + 1)).alias("salt"))
@@ -221,8 +261,8 @@ def _joined_trees(members: DataFrame, percent: int) -> DataFrame:
         links = tree_join(sets, table["component"].to_numpy(), percent)
         return pa.table([pa.array([ids[a] for a, _ in links], pa.int64()), pa.array([ids[b] for _, b in links], pa.int64())], ["a", "b"])
 
-    return placed.join(pairs, ["cluster", "part"]).select("cluster", "pair", "doc_id", "component", "shingles").groupBy(
-        "cluster", "pair").applyInArrow(join, "a long, b long")
+    return placed.join(pairs, ["cluster", "part"]).select("cluster", "pair", "doc_id", "component").join(
+        sets.select("doc_id", "shingles"), "doc_id").groupBy("cluster", "pair").applyInArrow(join, "a long, b long")
 
 
 def near_copies(rows: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -234,25 +274,24 @@ def near_copies(rows: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     and empty texts, and rows without doc_id, link with nothing; rows that share a doc_id
     count as one document, whose links are those of any of them.
     """
-    signed = write_new_version(candidates(rows.select("doc_id", "text"), length, percent), "shingle-sets")
+    signed = store(candidates(rows.select("doc_id", "text"), length, percent), "shingle-sets")
     sets = signed.filter("shingles is not null").select("doc_id", "n_shingles", "shingles")
-    edges = signed.select("doc_id", "n_shingles", F.explode("leaders").alias("leader")).filter("doc_id <> leader")
+    edges = signed.select("doc_id", F.explode("leaders").alias("leader")).filter("doc_id <> leader")
 
-    leads = sets.select(F.col("doc_id").alias("leader"), F.col("n_shingles").alias("leader_size"), F.col("shingles").alias("other"))
-    near = edges.join(leads.drop("other"), "leader").filter(
-        (F.col("n_shingles") * 100 >= F.col("leader_size") * percent) & (F.col("leader_size") * 100 >= F.col("n_shingles") * percent))
-    compared = near.select("doc_id", "leader").distinct().join(sets.drop("n_shingles"), "doc_id").join(leads.drop("leader_size"), "leader")
+    closest = signed.select("doc_id", F.get("leaders", F.lit(0)).alias("leader")).filter("doc_id <> leader").distinct()
+    leads = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("other"))
+    compared = closest.join(sets.drop("n_shingles"), "doc_id").join(leads, "leader")
     linked = with_computed(compared, "linked boolean", lambda batch: [pa.array([
         are_linked(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent)
         for a, b in zip(batch["shingles"], batch["other"])], pa.bool_())])
-    links = write_new_version(linked.filter("linked").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "links")
+    links = store(linked.filter("linked").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "links")
 
     clusters = connected_components(edges.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     settled = connected_components(links)
-    members = sets.join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id").join(
+    members = sets.drop("shingles").join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id").join(
         settled.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
-    more = write_new_version(_joined_trees(members, percent), "links")
+    more = store(_joined_trees(members, sets, percent), "links")
     final = connected_components(links.union(more)).select(F.col("id").alias("doc_id"), "component")
     return signed.select("doc_id", "n_shingles").join(final, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

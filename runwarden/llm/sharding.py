@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runwarden.sources.tables import read_table, write_new_version
+from runwarden.llm.storage import store
+from runwarden.sources.tables import read_table
 
 #: Bytes a stored document needs besides its text.
 RECORD_OVERHEAD = 16
@@ -37,7 +38,7 @@ def assign_shards(rows: DataFrame, shards: int, size: str, order: list[str]) ->
         F.struct(*order).alias("order"), F.rand(7).alias("tie"),
         F.col(size).alias("size"), F.struct(*rows.columns).alias("columns")).alias("_row"))
     # Written once, as a range partition's bounds are sampled and must not change between uses.
-    placed = write_new_version(
+    placed = store(
         nested.repartitionByRange(int(parts), *keys).withColumn("_part", F.spark_partition_id()),
         "shard-order")
     totals = placed.groupBy("_part").agg(F.sum("_row.size").alias("_bytes"), F.count("*").alias("_rows"))

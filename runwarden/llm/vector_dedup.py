@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwarden.llm.components import connected_components
-from runwarden.sources.tables import read_table, write_new_version
+from runwarden.llm.storage import store
+from runwarden.sources.tables import read_table
 
 #: Vectors that the codebooks are fitted on, at most.
 SAMPLE = 20_000
@@ -113,7 +114,7 @@ def near_vectors(rows: DataFrame, cosine: float = 0.98, recall: float = 0.9999)
     usable = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull()).filter(_usable("embedding"))
     sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     width = sizes["size"] if sizes else 0
-    grouped = write_new_version(
+    grouped = store(
         usable.filter(F.size("embedding") == width).groupBy("label", "embedding").agg(
             F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
     total = grouped.count()
@@ -151,7 +152,7 @@ def near_vectors(rows: DataFrame, cosine: float = 0.98, recall: float = 0.9999)
     meeting = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("portions") - 1))).select(
         "label", "cell", F.least("portion", "other").alias("mine"), F.greatest("portion", "other").alias("theirs"),
         "portion", "id", "copies", "stored", "vector")
-    found = write_new_version(meeting.groupBy("label", "cell", "mine", "theirs").applyInArrow(
+    found = store(meeting.groupBy("label", "cell", "mine", "theirs").applyInArrow(
         lambda table: _compare(table, cosine), "id long, links long, reach long"), "vector-links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("reach").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
