@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runwarden.sources.tables import read_table, write_new_version
+from runwarden.llm.storage import store
+from runwarden.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -33,18 +34,22 @@ class WordIds(dict):
     parts' ids in a row, and a corpus repeats most of its words.
     """
 
-    limit = 200_000
+    limit = 500_000  # parts in each of two generations; the older one goes when the newer is full
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
-        ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-        value = np.array(ids, "<u4").tobytes()
+        value = self.older.get(part)
+        if value is None:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            value = np.array(ids, "<u4").tobytes()
         if len(part) <= 64:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[part] = value
         return value
@@ -184,7 +189,7 @@ def pack(documents: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFram
     empty, which still has its end marker; rows that repeat are packed each on
     their own; a null doc_id is kept. Columns besides doc_id and text are ignored.
     """
-    pieces = write_new_version(
+    pieces = store(
         tokenised_pieces(documents, Path(tokenizer).read_text(encoding="utf-8"), capacity), "token-pieces")
     # At most one row per length reaches the driver, however large the corpus is.
     histogram = np.zeros(capacity + 1, np.int64)
