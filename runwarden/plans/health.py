@@ -218,3 +218,24 @@ def publish_health_views(spark: SparkSession, root: str) -> DataFrame:
             F.lit(name).alias("view_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def attempt_detail(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    """Run facts and the list of node results of chosen attempts, by default each job's newest.
+
+    Facts are reduced to the attempts before the views are built over them.
+    """
+    registry = tables.registry(spark, root)
+    if keys is None:
+        newest = F.max(F.struct("captured_at", *KEY)).alias("newest")
+        keys = registry.groupBy("workspace_id", "job_id").agg(newest).select(*[f"newest.{name}" for name in KEY])
+    keys = keys.select(*KEY).distinct()
+    registry, invocations, nodes = (
+        df.join(keys, KEY, "left_semi") for df in (registry, tables.invocations(spark, root), tables.node_results(spark, root)))
+    node = F.struct("resource_type", "node_name", "unique_id", "status", "execution_seconds")
+    listed = facts.node_health(registry, invocations, nodes).groupBy(*KEY, "invocation_id").agg(
+        F.sort_array(F.collect_list(node)).alias("nodes"))
+    return facts.run_health(registry, invocations).join(listed, [*KEY, "invocation_id"], "left").select(
+        *KEY, "captured_at", "capture_status", "invocation_id", "invocation_status", "elapsed_seconds",
+        "total_nodes", "success_nodes", "warning_nodes", "failed_nodes", "skipped_nodes",
+        F.coalesce("nodes", F.array().cast(listed.schema["nodes"].dataType)).alias("nodes"))
