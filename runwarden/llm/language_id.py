@@ -114,7 +114,7 @@ class WordCosts(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.costs = np.zeros((1024, len(self.languages)))
+        self.costs = np.zeros((1024, len(self.languages)), np.float32)
 
     def __missing__(self, word: str) -> int:
         row = len(self)
@@ -130,7 +130,7 @@ class WordCosts(dict):
         words = _LETTERS.findall((text or "").lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        if len(self) > 500_000:
+        if len(self) > 150_000:
             self.forget()
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         totals = self.costs[rows].sum(axis=0)

@@ -34,7 +34,7 @@ class WordIds(dict):
     parts' ids in a row, and a corpus repeats most of its words.
     """
 
-    limit = 500_000  # parts in each of two generations; the older one goes when the newer is full
+    limit = 200_000  # parts in each of two generations; the older one goes when the newer is full
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
