@@ -72,8 +72,11 @@ def scan(rows: DataFrame, notices: dict[str, str], containment: float = CONTAINM
     windows = texts.join(F.broadcast(lengths)).select(  # one row per length of a template
         "doc_id", "words", "length",
         F.explode(F.sequence(F.lit(0), F.size("words"), "length")).alias("first_word"))
-    windows = windows.select("doc_id", "length", "first_word", _shingles(
-        F.slice("words", F.col("first_word") + 1, F.col("length") * 2)).alias("shingles"))
+    windows = windows.select("doc_id", "length", "first_word", F.slice(
+        "words", F.col("first_word") + 1, F.col("length") * 2).alias("own"))
+    # What holds for texts without a key word holds for windows too.
+    windows = windows.filter(F.array_join("own", " ").rlike(KEY_WORDS)).select(
+        "doc_id", "length", "first_word", _shingles(F.col("own")).alias("shingles"))
     retrieved = windows.select("*", F.explode(_bands(F.col("shingles"), bands)).alias("key")).join(
         F.broadcast(keyed), ["length", "key"])  # a few rows per template
     found = retrieved.withColumn("containment", F.size(F.array_intersect("shingles", "template")) / F.size("template"))
