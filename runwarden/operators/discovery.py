@@ -75,6 +75,12 @@ def listed_runs(job_runs: DataFrame, now: datetime, lookback_days: int) -> DataF
     return latest_snapshots(job_runs).filter(F.col("start_time") >= F.lit(cutoff))
 
 
+def runs_past_lookback(job_runs: DataFrame, now: datetime, lookback_days: int) -> DataFrame:
+    """Latest completed snapshot of each run started before the lookback."""
+    check_lookback(lookback_days)
+    return latest_snapshots(job_runs).filter(F.col("start_time") < F.lit(now - timedelta(days=lookback_days)))
+
+
 def completed_tasks(job_runs: DataFrame, now: datetime, lookback_days: int = 59,
                     task_key: str = "dbt_build") -> DataFrame:
     """Build-task runs of completed job runs within the lookback, one row per task.

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runwarden.functions.ranking import number_within
+from runwarden.operators.merges import NODE_KEY
 from runwarden.schemas import (
     CLEANUP_STATUSES, FAILED_STATUSES, KEY, RETRYABLE_STATUSES, WARNING_STATUSES,
 )
@@ -239,3 +241,75 @@ def unresolved_count(registry: DataFrame) -> DataFrame:
 
 def problem_statuses() -> list[str]:
     return WARNING_STATUSES + FAILED_STATUSES
+
+
+def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that several rows hold, with the number of rows and of different rows.
+
+    Nulls equal each other, in keys and in rows. Whole rows are only compared for such keys.
+    """
+    held = df.groupBy(*keys).agg(F.count("*").alias("rows")).filter("rows > 1")
+    r, h = df.alias("r"), held.alias("h")
+    rows = r.join(h, [F.col(f"r.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys], "left_semi")
+    same = rows.groupBy(*df.columns).agg(F.count("*").alias("_same"))
+    return same.groupBy(*keys).agg(F.sum("_same").alias("rows"), F.count("*").alias("distinct_rows"))
+
+
+def project_changes(node_health_df: DataFrame, invocations: DataFrame) -> DataFrame:
+    """How each complete attempt's nodes differ from those of the job's attempt before it.
+
+    Counts nodes added and removed, nodes whose statuses changed and seeds that loaded another
+    number of rows. A job's first attempt has nulls. Attempts are numbered per job; each
+    node then meets its own earlier state by number, so no window holds a job's nodes.
+    """
+    attempt, job = [*KEY, "invocation_id"], ["workspace_id", "job_id"]
+    times = invocations.groupBy(*attempt).agg(F.max("generated_at").alias("generated_at"))
+    order = [F.col(name).asc_nulls_first() for name in ["generated_at", *attempt]]
+    attempts = number_within(node_health_df.select(*attempt).distinct().join(times, attempt), job,
+                             F.date_trunc("day", "generated_at"), order, "number")
+
+    def values(name: str) -> Column:  # a struct keeps nulls, which a set of plain values drops
+        return F.sort_array(F.collect_set(F.struct(name)))
+
+    nodes = node_health_df.groupBy(*attempt, "unique_id").agg(
+        values("status").alias("statuses"), values("rows_affected").alias("loaded"),
+        F.max(F.coalesce(F.col("resource_type") == "seed", F.lit(False))).alias("seed"))
+    nodes = nodes.join(attempts.select(*attempt, "number"), attempt).select(
+        *job, "number", "unique_id", F.struct("statuses", "loaded", "seed").alias("node"))
+    sides = nodes.withColumn("later", F.lit(True)).unionByName(
+        nodes.withColumn("number", F.col("number") + 1).withColumn("later", F.lit(False)))
+    pairs = sides.groupBy(*job, "number", "unique_id").agg(
+        F.first(F.when(F.col("later"), F.col("node")), ignorenulls=True).alias("now"),
+        F.first(F.when(~F.col("later"), F.col("node")), ignorenulls=True).alias("then"))
+    both = F.col("now").isNotNull() & F.col("then").isNotNull()
+    counts = {"nodes_added": F.col("then").isNull(), "nodes_removed": F.col("now").isNull(),
+              "status_changed": both & (F.col("now.statuses") != F.col("then.statuses")),
+              "seed_rows_changed": both & F.col("now.seed") & F.col("then.seed")
+              & (F.col("now.loaded") != F.col("then.loaded"))}
+    changes = pairs.groupBy(*job, "number").agg(*[F.count_if(test).alias(name) for name, test in counts.items()])
+    before = attempts.select(*job, (F.col("number") + 1).alias("number"),
+                             F.col("invocation_id").alias("previous_invocation_id"))
+    return attempts.join(changes, [*job, "number"]).join(before, [*job, "number"], "left").select(
+        *attempt, "generated_at", "previous_invocation_id",
+        *[F.when(F.col("previous_invocation_id").isNotNull(), F.col(name)).alias(name) for name in counts])
+
+
+def node_fact_differences(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Nodes on which stored facts disagree with rebuilt ones, and how.
+
+    MISSING: not stored; UNEXPECTED: stored only; REPEATED: stored more than once; DIFFERENT:
+    type, name or status differs, or the run time by over a microsecond.
+    """
+    compared = ["resource_type", "node_name", "status", "execution_seconds"]
+    sides = rebuilt.select(*NODE_KEY, *compared, F.lit(True).alias("fresh")).unionByName(
+        stored.select(*NODE_KEY, *compared, F.lit(False).alias("fresh")))
+    nodes = sides.groupBy(*NODE_KEY).agg(
+        F.first(F.when(F.col("fresh"), F.struct(*compared)), ignorenulls=True).alias("new"),
+        F.first(F.when(~F.col("fresh"), F.struct(*compared)), ignorenulls=True).alias("old"),
+        F.count_if(~F.col("fresh")).alias("copies"))
+    same = F.coalesce(F.abs(F.col("new.execution_seconds") - F.col("old.execution_seconds")) <= 0.000001, F.lit(False))
+    for name in compared[:3]:
+        same &= F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}"))
+    difference = (F.when(F.col("old").isNull(), "MISSING").when(F.col("new").isNull(), "UNEXPECTED")
+                  .when(F.col("copies") > 1, "REPEATED").when(~same, "DIFFERENT"))
+    return nodes.select(*NODE_KEY, difference.alias("difference")).filter("difference is not null")

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runwarden.operators import facts, reports, timelines
+from runwarden.operators import facts, merges, reports, timelines
 from runwarden.plans.settings import DEFAULT_NOW
 from runwarden.schemas import KEY, REQUIRED_COLUMNS
 from runwarden.sources import tables
@@ -239,3 +239,18 @@ def attempt_detail(spark: SparkSession, root: str, keys: DataFrame | None = None
         *KEY, "captured_at", "capture_status", "invocation_id", "invocation_status", "elapsed_seconds",
         "total_nodes", "success_nodes", "warning_nodes", "failed_nodes", "skipped_nodes",
         F.coalesce("nodes", F.array().cast(listed.schema["nodes"].dataType)).alias("nodes"))
+
+
+def fact_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys held by several rows: plain repeats, or facts that contradict each other."""
+    invocations = facts.repeated_keys(tables.invocations(spark, root), merges.INVOCATION_KEY)
+    nodes = facts.repeated_keys(tables.node_results(spark, root), merges.NODE_KEY)
+    columns = [*merges.NODE_KEY, "rows", "distinct_rows"]
+    return invocations.withColumn("unique_id", F.lit(None).cast("string")).select(
+        F.lit("invocation_facts").alias("table_name"), *columns).unionByName(
+        nodes.select(F.lit("node_result_facts").alias("table_name"), *columns))
+
+
+def project_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in each job's project from one complete attempt to the next."""
+    return facts.project_changes(node_health(spark, root), tables.invocations(spark, root))

@@ -22,7 +22,7 @@ those files, not from the raw inputs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from runwarden.operators import archives, artifacts, capture, discovery, facts, merges
 from runwarden.plans import health
 from runwarden.plans.settings import (
-    BUILD_TASK_KEY, DEFAULT_LOOKBACK_DAYS, DEFAULT_NOW, EVIDENCE_ROOT,
+    BUILD_TASK_KEY, DEFAULT_BUDGET, DEFAULT_LOOKBACK_DAYS, DEFAULT_NOW, EVIDENCE_ROOT,
     MANIFEST_SCHEMA, RUN_RESULTS_SCHEMA, STAGING_ROOT,
 )
 from runwarden.schemas import KEY
@@ -93,46 +93,62 @@ def inputs_from_root(spark: SparkSession, root: str) -> SweepInputs:
         task_run_health=health.task_run_health(spark, root))
 
 
-def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = None,
-              mode: str = "errorifexists") -> SweepResult:
-    """Discover, rank, capture, archive, merge and clean up; see the module docstring.
+@dataclass
+class Discovered:
+    """What a sweep found: staged attempts, their runs, the capture state and the backlog."""
 
-    ``mode`` is the write mode of every output; a replayed stream batch uses
-    ``overwrite`` to rewrite its own folder.
-    """
-    cfg = config or SweepConfig()
+    attempts: DataFrame
+    correlated: DataFrame
+    state: DataFrame
+    backlog: DataFrame
+
+
+@dataclass
+class Captured:
+    """Outcomes of the attempts taken up, their parsed artifacts and the store with their archives."""
+
+    parsed: artifacts.ParsedArtifacts
+    outcomes: DataFrame
+    store_parts: list[str]
 
-    def write_version(df: DataFrame, path: str) -> DataFrame:
-        return tables.write_version(df, path, mode)
+
+def discover(inputs: SweepInputs, out_dir: str, cfg: SweepConfig, mode: str = "errorifexists",
+             past_lookback: bool = False) -> Discovered:
+    """Find and rank what is left to capture.
+
+    ``past_lookback`` takes the runs that are too old for a regular sweep instead of the recent ones.
+    """
+    def write_version(df: DataFrame, name: str) -> DataFrame:
+        return tables.write_version(df, f"{out_dir}/work/{name}", mode)
 
     discovery.check_lookback(cfg.lookback_days)
     discovery.check_budget(cfg.budget)
-    spark = inputs.registry.sparkSession
-    now = cfg.now
-    health.register_views(inputs.registry, inputs.invocations, inputs.nodes,
-                          inputs.job_run_health, inputs.task_run_health)
-
     state = write_version(facts.capture_state(inputs.registry, inputs.invocations, inputs.nodes),
-                          f"{out_dir}/work/capture_state")
-    runs = discovery.listed_runs(inputs.job_runs, now, cfg.lookback_days)
+                          "capture_state")
+    listed = discovery.runs_past_lookback if past_lookback else discovery.listed_runs
+    runs = listed(inputs.job_runs, cfg.now, cfg.lookback_days)
     tasks = discovery.tasks_of(runs, cfg.task_key)
     attempts = write_version(discovery.staged_attempts(inputs.staged_files, cfg.staging_root),
-                             f"{out_dir}/work/staged_attempts")
-    correlated = write_version(discovery.correlate_staging(attempts, runs, tasks),
-                               f"{out_dir}/work/correlated")
+                             "staged_attempts")
+    correlated = write_version(discovery.correlate_staging(attempts, runs, tasks), "correlated")
     gaps = discovery.evidence_gaps(tasks, discovery.assign_repair(tasks, runs), attempts, state,
                                    cfg.staging_root)
     incomplete = discovery.incomplete_attempts(correlated, inputs.registry, state)
-    items = (gaps.select(*KEY, "task_key", "upstream_result_state")
+    items = (gaps.select(*KEY, "task_key", "upstream_result_state", "run_start_time")
              .unionByName(incomplete.select(*KEY, F.lit(cfg.task_key).alias("task_key"),
-                                            "upstream_result_state")))
+                                            "upstream_result_state", "run_start_time")))
     backlog = write_version(
-        discovery.rank_backlog(gaps, incomplete, cfg.budget).join(items, KEY, "left"),
-        f"{out_dir}/work/backlog")
-    selected = backlog.filter(F.col("selected")).select(*KEY, "kind", "task_key",
-                                                        "upstream_result_state")
+        discovery.rank_backlog(gaps, incomplete, cfg.budget).join(items, KEY, "left"), "backlog")
+    return Discovered(attempts, correlated, state, backlog)
+
 
-    # Read file contents only for the selected staged attempts.
+def capture_attempts(inputs: SweepInputs, attempts: DataFrame, items: DataFrame, out_dir: str,
+                     cfg: SweepConfig, mode: str = "errorifexists") -> Captured:
+    """Validate, pack and store the backlog ``items`` and classify each one's outcome."""
+    def write_version(df: DataFrame, name: str) -> DataFrame:
+        return tables.write_version(df, f"{out_dir}/work/{name}", mode)
+
+    selected = items.select(*KEY, "kind", "task_key", "upstream_result_state")
     chosen = attempts.join(selected.filter(F.col("kind") != "gap").select(*KEY), KEY,
                            "left_semi")
     staged = discovery.staged_artifacts(inputs.staged_files, chosen)
@@ -142,15 +158,15 @@ def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = No
          + F.col("run_results").isNotNull().cast("int")).alias("file_count"),
         (F.coalesce(F.octet_length("manifest"), F.lit(0))
          + F.coalesce(F.octet_length("run_results"), F.lit(0))).cast("bigint")
-        .alias("total_uncompressed_bytes")), f"{out_dir}/work/staged")
+        .alias("total_uncompressed_bytes")), "staged")
     pairs = staged.filter(F.col("error_code").isNull()).select(
         *KEY, "manifest", "run_results",
         artifacts.member_codes(F.col("manifest"), F.col("run_results")).alias("error_code"))
     parsed = artifacts.parse_artifacts(pairs, cfg.manifest_schema, cfg.run_results_schema)
-    parsed_attempts = write_version(parsed.attempts, f"{out_dir}/work/parsed_attempts")
+    parsed_attempts = write_version(parsed.attempts, "parsed_attempts")
     packed = write_version(
         archives.pack_archives(staged.select(*KEY, "manifest", "run_results", "error_code")),
-        f"{out_dir}/work/packed")
+        "packed")
 
     # Archives first: digests that collide with the registry are never stored.
     collisions = archives.hash_conflicts(packed, inputs.registry).select(*KEY).distinct()
@@ -161,39 +177,66 @@ def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = No
                   .select(archives.archive_address(cfg.evidence_root, zone,
                                                    F.sha2("archive", 256)).alias("archive_path"),
                           F.col("archive").alias("content")))
-    store = archive_store.read_store(spark, inputs.store_parts)
-    store_outcomes = archive_store.store_archives(store, candidates, f"{out_dir}/store", now,
+    store = archive_store.read_store(inputs.registry.sparkSession, inputs.store_parts)
+    store_outcomes = archive_store.store_archives(store, candidates, f"{out_dir}/store", cfg.now,
                                                   mode)
-    store_parts = [*inputs.store_parts, f"{out_dir}/store/archives"]
-
     outcomes = write_version(
         capture.capture_outcomes(selected, staged, packed, parsed_attempts, inputs.registry,
-                                 store_outcomes, cfg.evidence_root, now),
-        f"{out_dir}/work/outcomes")
-    complete = outcomes.filter(F.col("capture_status") == "COMPLETE").select(*KEY)
-
-    # Facts before the registry.
-    new_invocations = artifacts.invocation_rows(parsed, now).join(complete, KEY, "left_semi")
-    new_nodes = artifacts.node_rows(parsed, now).join(complete, KEY, "left_semi")
-    invocations = write_version(merges.upsert_invocations(inputs.invocations, new_invocations),
-                                f"{out_dir}/invocation_facts")
-    nodes = write_version(merges.upsert_node_results(inputs.nodes, new_nodes),
-                          f"{out_dir}/node_result_facts")
-    merged = write_version(merges.merge_registry(inputs.registry,
-                                                 capture.registry_rows(outcomes)),
-                           f"{out_dir}/work/registry_merged")
+                                 store_outcomes, cfg.evidence_root, cfg.now), "outcomes")
+    return Captured(parsed, outcomes, [*inputs.store_parts, f"{out_dir}/store/archives"])
+
+
+def _of_complete(rows: DataFrame, captured: Captured) -> DataFrame:
+    complete = captured.outcomes.filter(F.col("capture_status") == "COMPLETE").select(*KEY)
+    return rows.join(complete, KEY, "left_semi")
+
+
+def merge_captured(inputs: SweepInputs, captured: Captured, out_dir: str, cfg: SweepConfig,
+                   mode: str = "errorifexists", registry_name: str = "capture_registry") -> SweepInputs:
+    """Write the next versions of the facts, then of the registry; returns the inputs with them."""
+    invocations = tables.write_version(
+        merges.upsert_invocations(inputs.invocations, _of_complete(
+            artifacts.invocation_rows(captured.parsed, cfg.now), captured)),
+        f"{out_dir}/invocation_facts", mode)
+    nodes = tables.write_version(
+        merges.upsert_node_results(inputs.nodes, _of_complete(
+            artifacts.node_rows(captured.parsed, cfg.now), captured)),
+        f"{out_dir}/node_result_facts", mode)
+    registry = tables.write_version(
+        merges.merge_registry(inputs.registry, capture.registry_rows(captured.outcomes)),
+        f"{out_dir}/{registry_name}", mode)
+    return replace(inputs, registry=registry, invocations=invocations, nodes=nodes,
+                   store_parts=captured.store_parts)
+
+
+def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = None,
+              mode: str = "errorifexists") -> SweepResult:
+    """Discover, rank, capture, archive, merge and clean up; see the module docstring.
+
+    ``mode`` is the write mode of every output; a replayed stream batch uses
+    ``overwrite`` to rewrite its own folder.
+    """
+    cfg = config or SweepConfig()
+    health.register_views(inputs.registry, inputs.invocations, inputs.nodes,
+                          inputs.job_run_health, inputs.task_run_health)
+    found = discover(inputs, out_dir, cfg, mode)
+    captured = capture_attempts(inputs, found.attempts, found.backlog.filter("selected"), out_dir,
+                                cfg, mode)
+    merged = merge_captured(inputs, captured, out_dir, cfg, mode, "work/registry_merged")
 
     # Cleanup: apply deletion reports to terminal rows still pending.
-    reports = _reports_after_capture(inputs.cleanup_reports, merged)
-    pending = discovery.cleanup_candidates(facts.capture_state(merged, invocations, nodes))
-    registry = write_version(merges.record_cleanup(merged, reports),
-                             f"{out_dir}/capture_registry")
+    reports = _reports_after_capture(inputs.cleanup_reports, merged.registry)
+    pending = discovery.cleanup_candidates(
+        facts.capture_state(merged.registry, merged.invocations, merged.nodes))
+    registry = tables.write_version(merges.record_cleanup(merged.registry, reports),
+                                    f"{out_dir}/capture_registry", mode)
     cleanup = (pending.select(*KEY).join(merges.latest_cleanup_reports(reports),
                                          KEY, "inner"))
-    health.register_views(registry, invocations, nodes, inputs.job_run_health, inputs.task_run_health)
-    summary = sweep_summary(attempts, correlated, state, backlog, outcomes, cleanup)
-    return SweepResult(out_dir, backlog, outcomes, registry, invocations, nodes, store_parts,
-                       summary)
+    health.register_views(registry, merged.invocations, merged.nodes, inputs.job_run_health,
+                          inputs.task_run_health)
+    summary = sweep_summary(found.correlated, found.state, found.backlog, captured.outcomes, cleanup)
+    return SweepResult(out_dir, found.backlog, captured.outcomes, registry, merged.invocations,
+                       merged.nodes, merged.store_parts, summary)
 
 
 def _reports_after_capture(reports: DataFrame, registry: DataFrame) -> DataFrame:
@@ -207,9 +250,9 @@ COUNTERS = ["discovered", "discovery_gaps", "gaps_recorded", "terminal_skipped",
             "captured", "cleaned", "failed", "deferred"]
 
 
-def sweep_summary(attempts: DataFrame, correlated: DataFrame, state: DataFrame,
-                  backlog: DataFrame, outcomes: DataFrame, cleanup: DataFrame) -> DataFrame:
-    """One row: the nine counters, rejected discoveries, sorted error codes, healthy."""
+def sweep_summary(correlated: DataFrame, state: DataFrame, backlog: DataFrame, outcomes: DataFrame,
+                  cleanup: DataFrame) -> DataFrame:
+    """One row: the nine counters, the sorted codes of failures, and whether all went well."""
     def events(df: DataFrame, event, code=None) -> DataFrame:
         return df.select(F.lit(event).alias("event") if isinstance(event, str) else
                          event.alias("event"),
@@ -231,23 +274,18 @@ def sweep_summary(attempts: DataFrame, correlated: DataFrame, state: DataFrame,
         events(cleanup.filter(F.col("report_deleted_at").isNotNull()), "cleaned"),
         events(cleanup.filter(F.col("report_deleted_at").isNull()), "failed",
                F.col("report_code")),
-        events(attempts.filter(F.col("error_code").isNotNull()), "rejected",
-               F.col("error_code")),
-        events(correlated.filter(F.col("error_code").isNotNull()), "rejected",
-               F.col("error_code")),
     ]
     all_events = parts[0]
     for part in parts[1:]:
         all_events = all_events.unionByName(part)
     counts = all_events.agg(
         *[F.count_if(F.col("event") == name).alias(name) for name in COUNTERS],
-        F.count_if(F.col("event") == "rejected").alias("rejected"),
         F.collect_set("code").alias("_codes"))
     codes = F.array_sort(F.array_distinct(F.concat(
         F.col("_codes"), F.when(F.col("deferred") > 0, F.array(F.lit("BATCH_DEFERRED")))
         .otherwise(F.array().cast("array<string>")))))
-    healthy = (F.col("failed") == 0) & (F.col("deferred") == 0) & (F.col("rejected") == 0)
-    return counts.select(*COUNTERS, "rejected", codes.alias("error_codes"),
+    healthy = (F.col("failed") == 0) & (F.col("deferred") == 0)
+    return counts.select(*COUNTERS, codes.alias("error_codes"),
                          healthy.alias("healthy"))
 
 
@@ -264,11 +302,78 @@ def sweep_summary_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NO
                      SweepConfig(now=now)).summary
 
 
+def _capture_backlog(spark: SparkSession, root: str, now: datetime,
+                     budget: int | None = None) -> tuple[SweepInputs, Captured, str]:
+    """Capture the backlog of the tables under ``root`` without merging it into them."""
+    inputs, out, cfg = inputs_from_root(spark, root), new_output_dir(spark, "capture"), SweepConfig(now=now, budget=budget)
+    found = discover(inputs, out, cfg)
+    return inputs, capture_attempts(inputs, found.attempts, found.backlog.filter("selected"), out, cfg), out
+
+
+def _decisions(outcomes: DataFrame, *more: str) -> DataFrame:
+    return outcomes.select(*KEY, "kind", *more, "capture_status",
+                           F.col("outcome_code").alias("capture_error_code"))
+
+
+def sweep_outcomes(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
+                   budget: int | None = None) -> DataFrame:
+    """What a sweep decides on each attempt it takes up, with the reason.
+
+    The status is null where a new archive contradicts the digest on record.
+    """
+    return _decisions(_capture_backlog(spark, root, now, budget)[1].outcomes)
+
+
 def registry_rows(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The 26-column registry rows one sweep shapes for the attempts it captures."""
-    result = run_sweep(inputs_from_root(spark, root), new_output_dir(spark, "sweep"),
-                       SweepConfig(now=now))
-    return capture.registry_rows(result.outcomes)
+    return capture.registry_rows(_capture_backlog(spark, root, now)[1].outcomes)
+
+
+def merge_registry(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """The registry's next version: freshly captured attempts merged into it."""
+    inputs, captured, out = _capture_backlog(spark, root, now)
+    return write_version(merges.merge_registry(inputs.registry, capture.registry_rows(captured.outcomes)),
+                         f"{out}/capture_registry")
+
+
+def backlog_drain(spark: SparkSession, root: str, budget: int = DEFAULT_BUDGET,
+                  now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Work off the whole backlog in sweeps of ``budget`` attempts per job.
+
+    Every item is attempted once, in its rank's order; one that fails waits for a later run.
+    Each sweep starts from the tables the one before it wrote.
+    """
+    if budget is None:
+        raise discovery.RuntimeParameterError("budget must be a positive integer")
+    discovery.check_budget(budget)
+    inputs, out, cfg = inputs_from_root(spark, root), new_output_dir(spark, "drain"), SweepConfig(now=now)
+    found = discover(inputs, out, cfg)
+    waiting = found.backlog.withColumn("sweep_number", F.ceil(F.col("backlog_rank") / budget).cast("int"))
+    sweeps = waiting.agg(F.max("sweep_number")).first()[0] or 0
+    folders = [f"{out}/sweep={number}" for number in range(1, sweeps + 1)]
+    for number, folder in enumerate(folders, 1):
+        captured = capture_attempts(inputs, found.attempts, waiting.filter(F.col("sweep_number") == number), folder, cfg)
+        inputs = merge_captured(inputs, captured, folder, cfg)
+    if not folders:
+        return waiting.select(*KEY, "kind", "sweep_number", F.lit(None).cast("string").alias("capture_status"),
+                              F.lit(None).cast("string").alias("capture_error_code"))
+    outcomes = spark.read.parquet(*[f"{folder}/work/outcomes" for folder in folders])
+    return _decisions(outcomes.join(waiting.select(*KEY, "sweep_number"), KEY), "sweep_number")
+
+
+def evidence_backfill(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
+                      lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Capture what was left behind by runs too old for any scheduled sweep.
+
+    After a long outage this saves staging that still exists and records the attempts whose
+    evidence is lost.
+    """
+    inputs, out = inputs_from_root(spark, root), new_output_dir(spark, "backfill")
+    cfg = SweepConfig(now=now, lookback_days=lookback_days)
+    found = discover(inputs, out, cfg, past_lookback=True)
+    captured = capture_attempts(inputs, found.attempts, found.backlog, out, cfg)
+    merge_captured(inputs, captured, out, cfg)
+    return _decisions(captured.outcomes.join(found.backlog.select(*KEY, "run_start_time"), KEY), "run_start_time")
 
 
 def record_cleanup(spark: SparkSession, root: str) -> DataFrame:
@@ -285,9 +390,9 @@ def rejected_cleanup_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_invocations(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """The invocation facts' next version with this sweep's parsed invocations upserted."""
-    out = new_output_dir(spark, "sweep")
-    run_sweep(inputs_from_root(spark, root), out, SweepConfig(now=now))
-    return spark.read.parquet(f"{out}/invocation_facts")
+    inputs, captured, out = _capture_backlog(spark, root, now)
+    fresh = _of_complete(artifacts.invocation_rows(captured.parsed, now), captured)
+    return write_version(merges.upsert_invocations(inputs.invocations, fresh), f"{out}/invocation_facts")
 
 
 def upsert_node_results(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
