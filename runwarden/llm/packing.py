@@ -10,6 +10,8 @@ sequence it fits. Documents then take the places reserved for their length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -17,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,43 +27,79 @@ from runwarden.llm.storage import store
 from runwarden.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
+_LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
+#: A word of letters that normalisation only lower-cases, and the ASCII punctuation after it.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+#: Bytes of text that are tokenised together.
+_BLOCK_BYTES = 16 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds(dict):
     """Token ids of text parts between blanks, as little-endian unsigned 32-bit bytes.
 
-    The vocabulary never joins characters across white space, so a text's ids are its
-    parts' ids in a row, and a corpus repeats most of its words.
+    The vocabulary ignores case and never joins a word with white space or punctuation, so
+    a text's ids are its parts' ids in a row, and those of a part are those of the word and
+    the punctuation after it.
     """
 
-    limit = 200_000  # parts in each of two generations; the older one goes when the newer is full
+    limit = 500_000  # parts kept from one block of texts to the next
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.older: dict[str, bytes] = {}
+        bytewise = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelt = {ord(letter): bytewise.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
 
     def __missing__(self, part: str) -> bytes:
-        value = self.older.get(part)
-        if value is None:
+        if not part.strip(_LETTERS):  # nothing to normalise or to split
+            ids = [token.id for token in self.tokenizer.model.tokenize(part.translate(self.spelt))]
+        else:
             ids = self.tokenizer.encode(part, add_special_tokens=False).ids
-            value = np.array(ids, "<u4").tobytes()
+        value = struct.pack(f"<{len(ids)}I", *ids)
         if len(part) <= 64:
-            if len(self) >= self.limit:
-                self.older = dict(self)
-                self.clear()
             self[part] = value
         return value
 
-    def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def of_part(self, part: str) -> bytes:
+        plain = _PLAIN.fullmatch(part)
+        if plain is None:
+            return self[part]
+        word, punctuation = plain.groups()
+        return self[word.lower()] + self[punctuation] if punctuation else self[word.lower()]
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and where each text's begin; nulls have none."""
+        if len(self) > self.limit:
+            self.clear()
+        parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = parts.flatten().dictionary_encode()
+        distinct = [self.of_part(part) for part in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) // 4
+        known = np.frombuffer(b"".join(distinct), "<u4")
+        which = coded.indices.to_numpy()
+        ends = np.r_[0, np.cumsum(sizes[which])]
+        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = known[np.repeat(shift, sizes[which]) + np.arange(ends[-1])]
+        return ids, ends[np.r_[0, np.cumsum(pc.list_value_length(parts).to_numpy())]]
 
 
 _LOADED: dict[int, WordIds] = {}
 
 
+def _blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Row ranges of some _BLOCK_BYTES of text each; a longer text is a block of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+    begin = 0
+    while begin < len(ends):
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + _BLOCK_BYTES, side="right")))
+        yield begin, end
+        begin = end
+
+
 def tokenised_pieces(documents: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
     """One row per piece: a document's ids, ended by a marker, cut at multiples of ``capacity``."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -69,15 +108,17 @@ def tokenised_pieces(documents: DataFrame, tokenizer_json: str, capacity: int) -
         key = hash(shared.value)
         if key not in _LOADED:
             _LOADED[key] = WordIds(shared.value)
-        words = _LOADED[key]
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        end_marker = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = words.of(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+            for begin, end in _blocks(batch["text"]):
+                block = batch.slice(begin, end - begin)
+                ids, bounds = _LOADED[key].of_texts(block["text"])
+                for doc_id, first, last in zip(block["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                    own = ids[first:last].tobytes() + end_marker
+                    for piece, at in enumerate(range(0, len(own), 4 * capacity)):
+                        cut_out = own[at : at + 4 * capacity]
+                        rows.append((doc_id, piece, at // 4, len(cut_out) // 4, zlib.crc32(cut_out)))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays([
                 pa.array(column, kind) for column, kind in zip(
@@ -184,8 +225,8 @@ def reserved_places(plan: list[tuple[int, list[int]]]) -> tuple[np.ndarray, ...]
 def pack(documents: DataFrame, tokenizer: str, capacity: int = 4096) -> DataFrame:
     """Give every piece of every document its place in a sequence of ``capacity`` tokens.
 
-    ``tokenizer`` is the path of a vocabulary file whose tokens never span white
-    space. Only documents longer than a sequence are cut. A null text counts as
+    ``tokenizer`` is the path of a vocabulary file that ignores case and whose tokens
+    span neither white space nor the end of a word. Only documents longer than a sequence are cut. A null text counts as
     empty, which still has its end marker; rows that repeat are packed each on
     their own; a null doc_id is kept. Columns besides doc_id and text are ignored.
     """
