@@ -31,7 +31,7 @@ _LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóô
 #: A word of letters that normalisation only lower-cases, and the ASCII punctuation after it.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 #: Bytes of text that are tokenised together.
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 4 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -43,7 +43,7 @@ class WordIds(dict):
     the punctuation after it.
     """
 
-    limit = 500_000  # parts kept from one block of texts to the next
+    limit = 400_000  # parts kept from one block of texts to the next
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
