@@ -186,6 +186,33 @@ def test_key_words_miss_no_notice():
         assert len(set(without)) < license_scan.CONTAINMENT * len(set(pairs)), notice
 
 
+def test_licence_headers_and_bodies(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+           "License as published by the Free Software Foundation; either version {} of the License, or (at your "
+           "option) any later version.")
+    two = license_scan.TEXTS["BSD-2-Clause"][0]
+    texts = {
+        gnu.format("General Public", 3): {"GPL-3.0"}, gnu.format("General Public", 2): set(),
+        gnu.format("Lesser General Public", 3): {"LGPL-3.0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": {"MPL-2.0"},
+        "Copyright 2020 A. Writer. " + license_scan.TEXTS["MIT"][0]: {"MIT"},
+        "BSD 2-Clause. " + two: {"BSD-2-Clause"}, license_scan.TEXTS["BSD-3-Clause"][0]: {"BSD-3-Clause"},
+        license_scan.TEXTS["CC-BY-NC-4.0"][0]: {"CC-BY-NC-4.0"},
+    }
+    filler = "some words that say nothing " * 9
+    df = spark.createDataFrame([(n, f"{filler}{text} {filler}") for n, text in enumerate(texts)], "doc_id long, text string")
+    found = {(row.doc_id, row.license) for row in license_scan.scan(df, license_scan.all_notices()).collect()}
+    assert found == {(n, name) for n, names in enumerate(texts.values()) for name in names}
+
+
+def test_key_words_miss_no_header_or_body():
+    for notice in (text for own in license_scan.all_notices().values() for text in own):
+        words = re.findall(r"[^\W_]+", notice.lower())
+        pairs = {f"{a} {b}" for a, b in zip(words, words[1:])}
+        without = {pair for pair in pairs if not re.search(license_scan.KEY_WORDS, pair)}
+        assert len(without) < license_scan.CONTAINMENT * len(pairs), notice
+
+
 def test_leaks_with_edits(spark):
     rng = random.Random(2)
     items = [(n, " ".join("".join(rng.choices("abcdefghijk", k=rng.randint(3, 9))) for _ in range(35))) for n in range(120)]
