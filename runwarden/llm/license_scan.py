@@ -1,8 +1,8 @@
 """Find licence notices in documents, reworded or not, with SQL functions alone.
 
-Texts are cut into overlapping windows twice as long as a template, so a notice always
-lies whole in one of them and makes up at least half of its shingles. MinHash bands of
-one value each then retrieve the template with a probability that the number of bands
+Texts are cut into overlapping windows three times as long as a template, one template
+length apart, so a notice with up to as many words added as the template has always lies
+whole in one of them. MinHash bands of one value each then retrieve the template with a probability that the number of bands
 sets, and the share of the template's shingles in the window decides.
 """
 
@@ -107,6 +107,8 @@ MARKS = {
 CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-4
 _SHINGLE = 2
+#: Template lengths in a window.
+_WINDOW = 3
 #: Words around which a notice is built. Shingles without one are too few in every notice
 #: to reach CONTAINMENT, so texts that hold none of them need no windows.
 KEY_WORDS = (r"(?i)licen[cs]e|\bcc\b|governed|mozilla|copyright|software|warrant|damages|liab|redistribut|contribut"
@@ -138,14 +140,16 @@ def scan(rows: DataFrame, notices: Mapping[str, str | list[str]], containment: f
     no row, and rows that share a doc_id are reported together.
     """
     spark = rows.sparkSession
-    # A window holding a kept part of the template shares at least this much with it.
-    overlap = containment / (2 + (1 - containment))
-    bands = ceil(log(MISS_PROBABILITY) / log(1 - overlap))
     listed = [(name, MARKS.get(name, ""), notice) for name, own in notices.items()
               for notice in ([own] if isinstance(own, str) else own)]
     templates = spark.createDataFrame(listed, "license string, mark string, notice string").select(
         "license", "mark", _words(F.col("notice")).alias("own")).select(
         "license", "mark", F.size("own").alias("length"), _shingles(F.col("own")).alias("template"))
+    # A window holding a kept part of its template shares at least this much with it.
+    kept = F.size("template") * containment
+    overlap = templates.select(F.min(
+        kept / (F.size("template") + F.col("length") * _WINDOW - _SHINGLE + 1 - kept))).first()[0]
+    bands = ceil(log(MISS_PROBABILITY) / log(1 - overlap))
     keyed = templates.select("*", F.explode(_bands(F.col("template"), bands)).alias("key"))
     lengths = templates.select("length").distinct()
 
@@ -154,7 +158,7 @@ def scan(rows: DataFrame, notices: Mapping[str, str | list[str]], containment: f
         "doc_id", "words", "length",
         F.explode(F.sequence(F.lit(0), F.size("words"), "length")).alias("first_word"))
     windows = windows.select("doc_id", "length", "first_word", F.slice(
-        "words", F.col("first_word") + 1, F.col("length") * 2).alias("own"))
+        "words", F.col("first_word") + 1, F.col("length") * _WINDOW).alias("own"))
     # What holds for texts without a key word holds for windows too.
     windows = windows.withColumn("window", F.array_join("own", " ")).filter(F.col("window").rlike(KEY_WORDS)).select(
         "doc_id", "length", "first_word", "window", _shingles(F.col("own")).alias("shingles"))

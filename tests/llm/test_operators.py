@@ -205,6 +205,12 @@ def test_licence_headers_and_bodies(spark):
     assert found == {(n, name) for n, names in enumerate(texts.values()) for name in names}
 
 
+def test_licence_with_added_words_at_any_place(spark):
+    rows = [(n, "word " * n + "Released under the terms of the MIT License" + " word" * 20) for n in range(10)]
+    got = license_scan.scan(spark.createDataFrame(rows, "doc_id long, text string"), license_scan.NOTICES)
+    assert {row.doc_id for row in got.filter("license = 'MIT'").collect()} == set(range(10))
+
+
 def test_key_words_miss_no_header_or_body():
     for notice in (text for own in license_scan.all_notices().values() for text in own):
         words = re.findall(r"[^\W_]+", notice.lower())
