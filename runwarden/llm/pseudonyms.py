@@ -23,11 +23,14 @@ PATTERNS = {
     "credential": r"(?i:\b(?:token|secret|password|passwd|api_?key)\s*[:=]\s*[\"']?)[A-Za-z0-9_+/-]{12,}",
     "date": r"(?<![0-9.-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])|(?<![0-9/])[0-3][0-9]/[01][0-9]/(?:19|20)[0-9]{2}(?![0-9/])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+            r"|[0-9]{4}[ -][0-9]{4}[ -][0-9]{5}|[0-9]{4}(?:[ -][0-9]{3}){3}|[0-9]{6}[ -][0-9]{13})(?![0-9])",
 }
-_ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+_BUT_CARDS = "|".join(f"(?:{pattern})" for kind, pattern in PATTERNS.items() if kind != "card")
+#: Four groups of four digits, whatever follows: the same place may also start a longer card.
+_SIXTEEN = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?![0-9])"
 
 
 def _keyed(key: str, round_number: Column, value: Column) -> Column:
@@ -144,6 +147,21 @@ def pseudonym(value: Column, key: str) -> Column:
         .otherwise(permute_text(value, key)))
 
 
+def _patterns(text: Column) -> Column:
+    """What to look for in ``text``: every kind, but of the cards only those that are valid.
+
+    Groups of digits beside a card can look like a part of it, so a card is looked for
+    from each group on, and only numbers with a valid check digit take their place.
+    """
+    def starting(card: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(f"(?<![0-9])(?=({card}))"), F.lit(1))
+
+    numbers = F.array_distinct(F.concat(starting(_SIXTEEN), starting(PATTERNS["card"])))
+    valid = F.filter(numbers, lambda number: luhn_sum(F.regexp_replace(number, "[^0-9]", "")) % 10 == 0)
+    cards = F.concat(F.lit(f"{_BUT_CARDS}|(?<![0-9])(?:"), F.array_join(valid, "|"), F.lit(")(?![0-9])"))
+    return F.when(text.rlike(PATTERNS["card"]) & (F.size(valid) > 0), cards).otherwise(F.lit(_BUT_CARDS))
+
+
 def pseudonymise(rows: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``rows`` with the personal data in ``text`` replaced and counted in ``n_replaced``.
 
@@ -152,11 +170,11 @@ def pseudonymise(rows: DataFrame, key: str, text: str = "text") -> DataFrame:
     as they are, and an input column n_replaced is replaced.
     """
     source = F.col(text)
-    found = F.when(source.rlike("[0-9@=:]"), F.regexp_extract_all(source, F.lit(_ANY), F.lit(0)))
-    marked = rows.drop("n_replaced").withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
+    found = F.when(source.rlike("[0-9@=:]"), F.regexp_extract_all(source, F.col("_patterns"), F.lit(0)))
+    marked = rows.drop("n_replaced").withColumn("_patterns", _patterns(source)).withColumn("_found", F.coalesce(found, F.array().cast("array<string>")))
     names = F.transform("_found", lambda value: F.when(is_valid(value), pseudonym(value, key)).otherwise(value))
     joined = F.concat_ws("", F.flatten(F.zip_with(
-        F.split(source, _ANY, -1), names, lambda kept, name: F.array(kept, F.coalesce(name, F.lit(""))))))
+        F.split(source, F.col("_patterns"), -1), names, lambda kept, name: F.array(kept, F.coalesce(name, F.lit(""))))))
     columns = [F.when(F.size("_found") > 0, joined).otherwise(source).alias(text) if name == text else F.col(name)
                for name in rows.drop("n_replaced").columns]
     return marked.select(*columns, F.size(F.filter("_found", is_valid)).alias("n_replaced"))

@@ -164,6 +164,19 @@ def test_pseudonyms(spark):
     assert got[0][0].split()[1] == got[7][0].split()[1] != "ann.lee@mail.example.com"
 
 
+def test_pseudonyms_beside_other_numbers(spark):
+    # Card and phone numbers are made up.
+    texts = {"4111 1111 1111 1111 12/25": " 12/25", "2025 4111 1111 1111 1111": "2025 ", "4111-1111-1111-1111 123": " 123",
+             "555-123-4567 2025": " 2025", "3782 822463 10005 7": " 7", "123-45-6789 20251": " 20251"}
+    pairs = ["555-123-4567 555-987-6543", "4111 1111 1111 1111 5500 0000 0000 0004", "4111111111111111 555 123 4567"]
+    df = spark.createDataFrame(list(enumerate([*texts, *pairs])), "doc_id long, text string")
+    got = pseudonyms.pseudonymise(df, "k").orderBy("doc_id").collect()
+    assert [row.n_replaced for row in got] == [1] * len(texts) + [2] * len(pairs)
+    for row, (text, rest) in zip(got, texts.items()):
+        value = text.replace(rest, "", 1)
+        assert rest in row.text and value not in row.text and len(row.text) == len(text)
+
+
 def test_number_permutation_is_one_to_one(spark):
     moved = spark.range(7 * 11).select(pseudonyms.permute_number(F.col("id"), 7, 11, "k").alias("to"))
     assert sorted(row.to for row in moved.collect()) == list(range(77))
