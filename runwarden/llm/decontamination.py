@@ -1,11 +1,9 @@
 """Find benchmark items that leaked into documents, copied with or without small edits.
 
 A document's words are compared with the items' in runs of three, which proposes
-windows the size of an item. Window and item are then embedded by the same random walk:
-it reads a letter and a random table says, by step and letter, whether to move on, so two
-texts that differ by an edit soon walk in step again and edit distance turns into Hamming
-distance. Windows that agree with the item on any of several small samples of the walk
-are measured exactly by edit distance.
+windows about the size of an item. An edit changes at most one of the short pieces an
+item is cut into, so a window that lacks more pieces than edits are allowed can't hold the
+item. The others are measured exactly by edit distance.
 """
 
 from __future__ import annotations
@@ -29,22 +27,10 @@ MAX_EDITS = 0.1
 ITEMS_PER_BLOCK = 20_000
 _RUN = 3
 _WORD = re.compile(r"\w+")
-_WALKS, _SAMPLES, _LETTERS_PER_SAMPLE = 3, 48, 2
+_PIECE = 4
 _LEAKS = "leaks array<struct<item_id: bigint, edits: int, first_word: int>>"
 
 
-def embed(texts: np.ndarray, walk: int, steps: int) -> np.ndarray:
-    """The letters each row of ``texts`` (code points, 0 past the end) shows on a random walk."""
-    moves = np.random.default_rng(walk).integers(0, 2, (steps, 256), dtype=np.int64)
-    rows, at = np.arange(len(texts)), np.zeros(len(texts), np.int64)
-    shown = np.empty((len(texts), steps), texts.dtype)
-    for step in range(steps):
-        letters = texts[rows, np.minimum(at, texts.shape[1] - 1)]
-        shown[:, step] = letters
-        at += moves[step, letters & 255]
-    return shown
-
-
 def edits_within(item: str, text: str) -> int:
     """Fewest edits that turn ``item`` into some part of ``text`` (Myers' bit-parallel search)."""
     masks: defaultdict[str, int] = defaultdict(int)
@@ -83,22 +69,12 @@ class Items:
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
         self.owners = np.array([(number, at) for _, number, at in runs], np.int64).reshape(-1, 2)[order]
-        self.walked = self._sampled(self.texts)
+        self.allowed = [int(MAX_EDITS * len(text)) for text in self.texts]
+        self.pieces = [[text[at : at + _PIECE] for at in range(0, len(text) - _PIECE + 1, _PIECE)] for text in self.texts]
 
     def _key(self, run: np.ndarray) -> int:
         return int((run[0] * self.base + run[1]) * self.base + run[2])
 
-    def _sampled(self, texts: list[str]) -> np.ndarray:
-        """Samples of each text's walks; their number fixes how sure a near copy is to be seen."""
-        width = 96
-        letters = np.zeros((len(texts), width), np.int32)
-        for row, text in enumerate(texts):
-            codes = np.frombuffer(text[:width].encode("utf-32-le"), np.int32)
-            letters[row, : len(codes)] = codes
-        shown = np.concatenate([embed(letters, walk, width) for walk in range(_WALKS)], axis=1)
-        places = np.random.default_rng(99).integers(0, shown.shape[1], (_SAMPLES, _LETTERS_PER_SAMPLE))
-        return shown[:, places]
-
     def windows(self, words: list[str]) -> dict[tuple[int, int], None]:
         """(item, first word) where a run of words from an item stands at its place."""
         if len(words) < _RUN or not len(self.keys):
@@ -115,33 +91,25 @@ class Items:
     def leaks(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the items found in it, with their edits and first word."""
         found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-        near: dict[tuple[int, str, str], list[tuple[int, int]]] = {}
+        near: dict[tuple[int, str], list[tuple[int, int]]] = {}
         for document, text in enumerate(texts):
             own, words = found[document], _WORD.findall((text or "").lower())
             for number, start in self.windows(words):
-                item = self.texts[number]
-                length = self.lengths[number]
-                if " ".join(words[start : start + length]) == item:
+                length, spare = self.lengths[number], self.allowed[number]
+                if " ".join(words[start : start + length]) == self.texts[number]:
                     own[number] = min(own.get(number, (0, start)), (0, start))
-                elif own.get(number) is None:
-                    before = " ".join(words[max(0, start - 2) : start])
-                    window = " ".join(words[start : start + length + length // 4 + 2])
-                    near.setdefault((number, before, window), []).append((document, start))
-        compared = list(near)
-        for begin in range(0, len(compared), 4096):
-            block = compared[begin : begin + 4096]
-            agree = self._sampled([window for _, _, window in block]) == self.walked[[number for number, _, _ in block]]
-            for chosen in np.flatnonzero(agree.all(axis=2).any(axis=1)).tolist():
-                number, before, window = block[chosen]
-                allowed = int(MAX_EDITS * len(self.texts[number]))
-                item, text = self.texts[number], f"{before} {window}"
-                if edits_within(item[:64], text[: 64 + len(before) + 1 + allowed]) > allowed:
-                    continue  # the beginning alone takes too many
-                edits = edits_within(item, text)
-                if edits <= allowed:
-                    for document, start in near[block[chosen]]:
-                        own = found[document]
-                        own[number] = min(own.get(number, (edits, start)), (edits, start))
+                elif own.get(number) is None:  # each edit may split or join a word
+                    window = " ".join(words[max(0, start - spare) : start + length + spare])
+                    near.setdefault((number, window), []).append((document, start))
+        for (number, window), places in near.items():
+            pieces, allowed = self.pieces[number], self.allowed[number]
+            if sum(piece in window for piece in pieces) < len(pieces) - allowed:
+                continue
+            edits = edits_within(self.texts[number], window)
+            if edits <= allowed:
+                for document, start in places:
+                    own = found[document]
+                    own[number] = min(own.get(number, (edits, start)), (edits, start))
         return [[{"item_id": self.ids[number], "edits": edits, "first_word": start}
                  for number, (edits, start) in sorted(own.items())] for own in found]
 

@@ -249,6 +249,17 @@ def test_leaks_with_edits(spark):
     assert len({a for a, _ in found if a % 2 == 0}) == 60 and len(found) >= 114
 
 
+@pytest.mark.parametrize("letters", [390, 600])
+def test_leaks_with_all_edits_at_the_start(letters):
+    rng = random.Random(letters)
+    texts = [" ".join("".join(rng.choices("abcdefghijk", k=rng.randint(3, 9))) for _ in range(letters))[:letters].strip()
+             for _ in range(50)]
+    changed = [" ".join(["xyz"] * (letters // 40)) for _ in texts]
+    got = decontamination.Items(list(range(50)), texts).leaks(
+        [f"before it {start} {text[len(start) + 1:]} and after" for start, text in zip(changed, texts)])
+    assert [[leak["item_id"] for leak in own] for own in got] == [[n] for n in range(50)]
+
+
 def test_languages_on_held_out_documents(spark, root):
     got = language_id.document_languages(spark, root).filter("held_out").join(
         spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang"), "doc_id").toPandas()
