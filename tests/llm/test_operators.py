@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from runwarden.llm import (
     decontamination, jaccard_join, language_id, license_scan, packing, passage_dedup, pseudonyms, sharding,
     substring_dedup, vector_dedup)
@@ -264,3 +265,9 @@ def test_languages_on_held_out_documents(spark, root):
     got = language_id.document_languages(spark, root).filter("held_out").join(
         spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang"), "doc_id").toPandas()
     assert (got["lang"] == got["lang_pred"]).mean() > 0.97 and got["score"].between(0, 1).all()
+
+
+def test_documents_stay_when_no_language_can_be_learnt(spark):
+    rows = [(1, "some words", None), (2, "12 34", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [tuple(row) for row in corpus_pipeline.known_language(spark, docs, "").collect()] == [rows[0]]
