@@ -271,3 +271,15 @@ def test_documents_stay_when_no_language_can_be_learnt(spark):
     rows = [(1, "some words", None), (2, "12 34", None), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert [tuple(row) for row in corpus_pipeline.known_language(spark, docs, "").collect()] == [rows[0]]
+
+
+def test_wrong_language_labels_are_corrected(spark):
+    rng = random.Random(4)
+    letters = {"aa": "abcdefg", "bb": "stuvwxy"}
+    rows = [(n, " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(60)), lang)
+            for n, lang in enumerate(["aa", "bb"] * 20)]
+    held_out = [row.id for row in spark.range(100, 200).filter(language_id.remainder_is_held_out("id")).collect()]
+    rows += [(held_out[0], rows[0][1], "bb"), (held_out[1], rows[1][1], None), (held_out[2], rows[0][1], "cc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {row.doc_id: row.lang for row in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert got == {doc_id: lang for doc_id, _, lang in rows} | {held_out[0]: "aa", held_out[1]: "bb"}
