@@ -9,6 +9,7 @@ unseen is below the target. Vectors that meet in a cell are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -43,7 +44,9 @@ def fit_codebook(points: np.ndarray, size: int, rounds: int = 12) -> np.ndarray:
     for _ in range(rounds):
         nearest = _squared(points, centres).argmin(axis=1)
         counts = np.bincount(nearest, minlength=len(centres))
-        sums = np.stack([np.bincount(nearest, points[:, at], len(centres)) for at in range(points.shape[1])], axis=1)
+        sums = np.zeros_like(centres)
+        for at in range(points.shape[1]):
+            sums[:, at] = np.bincount(nearest, points[:, at], len(centres))
         centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
     return centres
 
@@ -102,18 +105,8 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
     return pa.table([ids[found], links[found], reach[found]], ["id", "links", "reach"])
 
 
-def near_vectors(rows: DataFrame, cosine: float = 0.98, recall: float = 0.9999) -> DataFrame:
-    """vec_id, n_links, component_id and kept for every row of vec_id, embedding and label.
-
-    Vectors of equal label link when their cosine, in double precision, is at least
-    ``cosine``; ``recall`` is the share of such pairs that the search aims to meet. Equal
-    vectors are searched for once. Null labels, ids or vectors, zero vectors, vectors
-    holding null or non-finite numbers, and those whose length isn't the most common one
-    link with nothing. ``kept`` marks the smallest vec_id of each component.
-    """
-    usable = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull()).filter(_usable("embedding"))
-    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    width = sizes["size"] if sizes else 0
+def _linked(usable: DataFrame, width: int, cosine: float, recall: float) -> DataFrame:
+    """n_links and component_id of each label and embedding of length ``width``."""
     grouped = store(
         usable.filter(F.size("embedding") == width).groupBy("label", "embedding").agg(
             F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
@@ -156,9 +149,22 @@ def near_vectors(rows: DataFrame, cosine: float = 0.98, recall: float = 0.9999)
         lambda table: _compare(table, cosine), "id long, links long, reach long"), "vector-links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("reach").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = grouped.join(counts, "id", "left").join(components, "id", "left").select(
+    return grouped.join(counts, "id", "left").join(components, "id", "left").select(
         "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))
+
+
+def near_vectors(rows: DataFrame, cosine: float = 0.98, recall: float = 0.9999) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every row of vec_id, embedding and label.
+
+    Vectors of equal label and length link when their cosine, in double precision, is at least
+    ``cosine``; ``recall`` is the share of such pairs that the search aims to meet. Equal
+    vectors are searched for once. Null labels, ids or vectors, zero vectors and vectors
+    holding null or non-finite numbers link with nothing. ``kept`` marks the smallest vec_id of each component.
+    """
+    usable = rows.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull()).filter(_usable("embedding"))
+    widths = sorted(row[0] for row in usable.select(F.size("embedding")).distinct().collect())
+    groups = reduce(DataFrame.union, [_linked(usable, width, cosine, recall) for width in widths or [0]])
     own = rows.select("vec_id", "label", "embedding")
     joined = own.filter(F.col("vec_id").isNotNull()).join(groups, ["label", "embedding"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))

@@ -283,3 +283,10 @@ def test_wrong_language_labels_are_corrected(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {row.doc_id: row.lang for row in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert got == {doc_id: lang for doc_id, _, lang in rows} | {held_out[0]: "aa", held_out[1]: "bb"}
+
+
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(n, [1.0, float(n % 3), 0.0, 2.0], 0) for n in range(9)] + [(10, [1.0, 5.0], 0), (11, [1.0, 5.01], 0), (12, [3.0], 0), (13, [4.0], 0)]
+    got = vector_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    found = {row.vec_id: (row.n_links, row.component_id) for row in got.collect()}
+    assert found == {n: (2, n % 3) for n in range(9)} | {10: (1, 10), 11: (1, 10), 12: (1, 12), 13: (1, 12)}
