@@ -8,12 +8,17 @@ executor, which is what lets tasks compare text by exchanging hashes.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+from runwarden.llm.reuse import kept_for
+
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
+#: From this many bytes on, some pairs of words have equal sums in every odd base.
+_LONG_WORD = 512
 _BYTE_CODES = np.random.default_rng(20_250_101).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -56,16 +61,14 @@ def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-_TABLES: dict[str, np.ndarray] = {}
-
-
 def _powers(name: str, base: int, length: int) -> np.ndarray:
     """Powers of ``base`` modulo 2**64, kept between blocks and grown when a longer one comes."""
-    if len(_TABLES.get(name, ())) < length:
-        table = np.full(1 << max(length, 1 << 16).bit_length(), np.uint64(base))
+    tables = kept_for("hash sums")
+    if len(tables.get(name, ())) < length:
+        table = np.full((length >> 19) + 1 << 19, np.uint64(base))
         table[0] = 1
-        _TABLES[name] = np.multiply.accumulate(table)
-    return _TABLES[name][:length]
+        tables[name] = np.multiply.accumulate(table, out=table)
+    return tables[name][:length]
 
 
 def slices(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -97,7 +100,11 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> W
     later = edges[edges > 0] - 1
     stops[later] = inside[later]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(slices(_BYTE_CODES[data], starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    hashes = slices(_BYTE_CODES[data], starts, ends)
+    for word in np.flatnonzero(ends - starts >= _LONG_WORD):
+        digest = hashlib.blake2b(data[starts[word] : ends[word]], digest_size=8).digest()
+        hashes[word] = int.from_bytes(digest, "little")
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
 def runs_of(codes: np.ndarray, length: int) -> np.ndarray:

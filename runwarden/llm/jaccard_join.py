@@ -82,8 +82,8 @@ def frequent_shingles(rows: DataFrame, length: int) -> np.ndarray:
 def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(key, set) for the telling parts of each set; linked sets have a key in common.
 
-    Sets are dealt by the size class of the larger of two linked ones, so a set near the
-    top of its class is dealt for the next one too. With ``spare`` more parts than have to
+    Sets are dealt by the size class of the larger of two linked ones, so a set is dealt for
+    every class that a larger one linked with it can be in. With ``spare`` more parts than have to
     be there, linked sets share more than ``spare``. All sets rank parts alike, so the most
     telling one they share isn't among the last ``spare`` of either, which aren't sent.
     """
@@ -92,11 +92,13 @@ def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int, frequent: n
     own = np.searchsorted(bounds, sizes, side="right") - 1
     rare = ~np.isin(shingles, frequent)
     keys, owners = [], []
-    for up in (0, 1):
+    for up in range(len(bounds)):
         level = own + up
         used = sizes > 0
         if up:
             used &= sizes * 100 >= percent * bounds[np.minimum(level, len(bounds) - 1)]
+            if not used.any():
+                break
         largest = bounds[np.minimum(level + 1, len(bounds) - 1)] - 1
         different = 2 * largest * (100 - percent) // (100 + percent)
         spare = 1 + different // 2

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runwarden.llm.arrow import with_computed
+from runwarden.llm.reuse import kept_for
 from runwarden.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -128,7 +129,7 @@ class WordCosts(dict):
     def judge(self, text: str | None) -> tuple[str, float]:
         """The language of a text, and by what share the runner-up takes more bits."""
         words = _LETTERS.findall((text or "").lower())
-        if not words or not self.languages:
+        if not self.languages or not any(letter.isalpha() for word in words for letter in word):
             return UNDETERMINED, 0.0
         if len(self) > 150_000:
             self.forget()
@@ -140,9 +141,6 @@ class WordCosts(dict):
         return self.languages[best], float(1 - totals[best] / np.partition(totals, 1)[1])
 
 
-_READY: dict[int, WordCosts] = {}
-
-
 def identify(rows: DataFrame, samples: LanguageSamples) -> DataFrame:
     """``rows`` with ``lang_pred`` and ``score`` (0 to 1: how clearly it won).
 
@@ -153,11 +151,11 @@ def identify(rows: DataFrame, samples: LanguageSamples) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(samples)
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
-        key = hash(tuple(sorted(shared.value.words.items())))
-        if key not in _READY:
-            _READY.clear()
-            _READY[key] = WordCosts(shared.value)
-        found = [_READY[key].judge(text.as_py()) for text in batch["text"]]
+        ready, key = kept_for("languages"), hash(tuple(sorted(shared.value.words.items())))
+        if key not in ready:
+            ready.clear()
+            ready[key] = WordCosts(shared.value)
+        found = [ready[key].judge(text.as_py()) for text in batch["text"]]
         return [pa.array([name for name, _ in found], pa.string()),
                 pa.array([score for _, score in found], pa.float64())]
 

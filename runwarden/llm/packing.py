@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runwarden.llm.arrow import text_blocks
 from runwarden.llm.storage import store
 from runwarden.sources.tables import read_table
 
@@ -86,34 +87,18 @@ class WordIds(dict):
         return ids, ends[np.r_[0, np.cumsum(pc.list_value_length(parts).to_numpy())]]
 
 
-_LOADED: dict[int, WordIds] = {}
-
-
-def _blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of some _BLOCK_BYTES of text each; a longer text is a block of its own."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
-    begin = 0
-    while begin < len(ends):
-        before = ends[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(ends, before + _BLOCK_BYTES, side="right")))
-        yield begin, end
-        begin = end
-
-
 def tokenised_pieces(documents: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
     """One row per piece: a document's ids, ended by a marker, cut at multiples of ``capacity``."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(shared.value)
-        if key not in _LOADED:
-            _LOADED[key] = WordIds(shared.value)
+        words = WordIds(shared.value)  # its memory is free again when the task ends
         end_marker = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            for begin, end in _blocks(batch["text"]):
+            for begin, end in text_blocks(batch["text"], _BLOCK_BYTES):
                 block = batch.slice(begin, end - begin)
-                ids, bounds = _LOADED[key].of_texts(block["text"])
+                ids, bounds = words.of_texts(block["text"])
                 for doc_id, first, last in zip(block["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     own = ids[first:last].tobytes() + end_marker
                     for piece, at in enumerate(range(0, len(own), 4 * capacity)):

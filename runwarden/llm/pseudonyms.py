@@ -9,6 +9,7 @@ SQL functions.
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from runwarden.sources.tables import read_table
 
 ROUNDS = 6
+KEY_SETTING = "spark.runwarden.pseudonymKey"
 #: What counts as personal data, by kind; the first that fits at a place is taken.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}",
     "credential": r"(?i:\b(?:token|secret|password|passwd|api_?key)\s*[:=]\s*[\"']?)[A-Za-z0-9_+/-]{12,}",
     "date": r"(?<![0-9.-])(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9](?![0-9-])|(?<![0-9/])[0-3][0-9]/[01][0-9]/(?:19|20)[0-9]{2}(?![0-9/])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
@@ -42,6 +44,10 @@ def permute_text(text: Column, key: str) -> Column:
     half = F.floor(F.length(text) / 2).cast("int")
 
     def moved(letters: Column, digest: Column) -> Column:
+        # As a variable the digest is worked out once, not for every letter.
+        return F.transform(F.array(digest), lambda known: shifted(letters, known))[0]
+
+    def shifted(letters: Column, digest: Column) -> Column:
         def step(letter: Column, index: Column) -> Column:
             shift = F.conv(F.substring(digest, (index % 15) * 4 + 1, F.lit(4)), 16, 10).cast("int")
             code = F.ascii(letter)
@@ -180,6 +186,14 @@ def pseudonymise(rows: DataFrame, key: str, text: str = "text") -> DataFrame:
     return marked.select(*columns, F.size(F.filter("_found", is_valid)).alias("n_replaced"))
 
 
-def pseudonymised_documents(spark: SparkSession, root: str, key: str = "corpus") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret in the session's setting KEY_SETTING, or else a new one that nobody keeps.
+
+    Pseudonyms of several runs agree only if the setting names the same secret.
+    """
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data under pseudonyms."""
-    return pseudonymise(read_table(spark, root, "documents").select("doc_id", "text"), key)
+    return pseudonymise(read_table(spark, root, "documents").select("doc_id", "text"), session_key(spark))
