@@ -34,10 +34,7 @@ MOST_BITS = 18
 #: Ids from one checkpoint to the next.
 STRIDE = 256
 _BLOCK_BYTES = 4 << 20
-_DOCUMENTS = pa.list_(pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())]))
-_TOKENS = "_part int, _before long, n_tokens long, documents array<struct<doc_id: bigint, n_tokens: bigint>>, ids binary"
-_BLOCKS = ("start long, n_tokens long, documents array<struct<doc_id: bigint, n_tokens: bigint>>, "
-           "checkpoints array<bigint>, bits binary")
+_BLOCKS = "n_tokens long, documents array<struct<doc_id: bigint, n_tokens: bigint>>, checkpoints array<bigint>, bits binary"
 
 
 def code_lengths(counts: np.ndarray, most_bits: int = MOST_BITS) -> np.ndarray:
@@ -112,40 +109,50 @@ class Code:
         return ids.T.reshape(-1)[:count]
 
 
-def tokenised_blocks(documents: DataFrame, tokenizer_json: str, end: int) -> DataFrame:
-    """Documents in order of doc_id, tokenised in blocks of some megabytes of text."""
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["doc_id", "_hash", "_tie"]  # rows that share a doc_id can span parts
-    ordered = documents.select("doc_id", "text", F.xxhash64("text").alias("_hash"), F.rand(3).alias("_tie")).repartitionByRange(
-        parts, *keys).sortWithinPartitions(*keys).select(F.spark_partition_id().alias("_part"), "doc_id", "text")
+def token_ids(documents: DataFrame, tokenizer_json: str, end: int) -> tuple[DataFrame, str]:
+    """(doc_id, _hash, n_tokens, ids) of every document, and the NumPy type that its ids are in."""
+    from tokenizers import Tokenizer
+
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
+    kind = np.min_scalar_type(max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end, 256)).newbyteorder("<")
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, before = WordIds(shared.value), 0
+        words = WordIds(shared.value)
         for batch in batches:
             for begin, stop in text_blocks(batch["text"], _BLOCK_BYTES):
                 ids, bounds = words.of_texts(batch["text"].slice(begin, stop - begin))
-                ids = np.insert(ids, bounds[1:], end).astype("<u4")
-                sizes = np.diff(bounds) + 1
-                members = pa.StructArray.from_arrays([batch["doc_id"].slice(begin, stop - begin), pa.array(sizes)], ["doc_id", "n_tokens"])
+                ids = np.insert(ids, bounds[1:], end).astype(kind)
+                ends = np.r_[0, np.cumsum(np.diff(bounds) + 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["_part"].slice(0, 1), pa.array([before]), pa.array([len(ids)]),
-                     pa.ListArray.from_arrays([0, len(sizes)], members).cast(_DOCUMENTS), pa.array([ids.tobytes()], pa.binary())],
-                    ["_part", "_before", "n_tokens", "documents", "ids"])
-                before += len(ids)
+                    [batch["doc_id"].slice(begin, stop - begin), batch["_hash"].slice(begin, stop - begin),
+                     pa.array(np.diff(ends)), _as_binary(ids, ends * kind.itemsize)], ["doc_id", "_hash", "n_tokens", "ids"])
+
+    return documents.select("doc_id", "text", F.xxhash64("text").alias("_hash")).mapInArrow(
+        tokenise, "doc_id long, _hash long, n_tokens long, ids binary"), kind.str
 
-    return ordered.mapInArrow(tokenise, _TOKENS)
 
+def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for own in batch["ids"]:
-            more = np.bincount(np.frombuffer(own.as_buffer(), "<u4"), minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+
+def _all_ids(ids: pa.Array, kind: str) -> np.ndarray:
+    joined = pa.concat_arrays([ids])  # offsets of a slice count from its beginning again
+    ends = np.frombuffer(joined.buffers()[1], np.int32)[joined.offset : joined.offset + len(joined) + 1]
+    return np.frombuffer(joined.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(kind)
+
+
+def _occurrences(tokens: DataFrame, kind: str) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                more = np.bincount(_all_ids(batch["ids"], kind), minlength=len(counts))
+                more[: len(counts)] += counts
+                counts = more
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+
+    return tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int = END_OF_DOCUMENT) -> None:
@@ -158,10 +165,10 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
     left out.
     """
     spark = documents.sparkSession
-    tokens = store(tokenised_blocks(documents, Path(tokenizer).read_text(encoding="utf-8"), end), "token-ids")
+    tokens, kind = token_ids(documents, Path(tokenizer).read_text(encoding="utf-8"), end)
+    tokens = store(tokens, "token-ids")
     # At most one row per id of the vocabulary reaches the driver, however large the corpus is.
-    counts = sorted(tuple(row) for row in tokens.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(
-        F.sum("n")).collect())
+    counts = sorted(tuple(row) for row in _occurrences(tokens, kind).collect())
     ids, occurrences = np.array(counts, np.int64).reshape(-1, 2).T
     code = Code(ids, code_lengths(occurrences))
     write_version(spark.createDataFrame(
@@ -169,20 +176,30 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
     shared = spark.sparkContext.broadcast(code)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
         for batch in batches:
-            for row in range(batch.num_rows):
-                own = batch.slice(row, 1)
-                bits, checkpoints = shared.value.encode(np.frombuffer(own["ids"][0].as_buffer(), "<u4"))
+            for begin, stop in text_blocks(batch["ids"], _BLOCK_BYTES // 4):
+                own = batch.slice(begin, stop - begin)
+                values = _all_ids(own["ids"], kind)
+                bits, checkpoints = shared.value.encode(values)
+                members = pa.StructArray.from_arrays([own["doc_id"], own["n_tokens"]], ["doc_id", "n_tokens"])
                 yield pa.RecordBatch.from_arrays(
-                    [own["start"], own["n_tokens"], own["documents"], pa.array([checkpoints], pa.list_(pa.int64())),
-                     pa.array([bits.tobytes()], pa.binary())], ["start", "n_tokens", "documents", "checkpoints", "bits"])
+                    [own["_part"].slice(0, 1), pa.array([before]), pa.array([len(values)]),
+                     pa.ListArray.from_arrays(pa.array([0, own.num_rows], pa.int32()), members),
+                     pa.array([checkpoints], pa.list_(pa.int64())), pa.array([bits.tobytes()], pa.binary())],
+                    ["_part", "_before", "n_tokens", "documents", "checkpoints", "bits"])
+                before += len(values)
 
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["doc_id", "_hash", "_tie"]  # rows that share a doc_id can span parts
+    ordered = tokens.withColumn("_tie", F.rand(3)).repartitionByRange(parts, *keys).sortWithinPartitions(*keys).select(
+        F.spark_partition_id().alias("_part"), "doc_id", "n_tokens", "ids")
+    blocks = store(ordered.mapInArrow(encode, f"_part int, _before long, {_BLOCKS}"), "token-blocks")
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = tokens.groupBy("_part").agg(F.sum("n_tokens").alias("_all")).select(
+    totals = blocks.groupBy("_part").agg(F.sum("n_tokens").alias("_all")).select(
         "_part", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_earlier"))
-    placed = tokens.join(F.broadcast(totals), "_part")  # a row per partition
-    write_version(placed.select((F.col("_earlier") + F.col("_before")).alias("start"), "n_tokens", "documents", "ids").mapInArrow(
-        encode, _BLOCKS), f"{path}/blocks")
+    write_version(blocks.join(F.broadcast(totals), "_part").select(  # a row per partition
+        (F.col("_earlier") + F.col("_before")).alias("start"), "n_tokens", "documents", "checkpoints", "bits"), f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -203,10 +220,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 own = code.decode(table, np.frombuffer(bits.as_buffer(), np.uint8), checkpoints.values.to_numpy(), count.as_py())
                 sizes = documents.values.field("n_tokens").to_numpy()
                 ends = np.cumsum(sizes)
-                offsets = pa.py_buffer(np.r_[0, 4 * ends].astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [documents.values.field("doc_id"), pa.array(start.as_py() + ends - sizes), pa.array(sizes),
-                     pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(own)])],
+                     _as_binary(own, np.r_[0, 4 * ends])],
                     ["doc_id", "start", "n_tokens", "ids"])
 
     return spark.read.parquet(f"{path}/blocks").mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
