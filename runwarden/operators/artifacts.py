@@ -30,12 +30,14 @@ Rule order (first failure wins):
 JSON dialect: a UTF-8 byte-order mark is skipped, bare ``NaN`` and
 ``Infinity`` values are accepted and read as null (every field that could hold
 one treats it like a missing value), a repeated key keeps its last value, and
-text after the top-level value is rejected.
+text after the top-level value is rejected. A file may hold strings of any length:
+those that Spark's parser has no room for are read in Python, which drops
+everything the rules don't read as soon as it has been parsed.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -57,20 +59,37 @@ COMMANDS = ["build", "run", "seed", "test", "snapshot", "source"]
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 NUMBER_TYPES = INTEGER_TYPES + ["FLOAT", "DOUBLE"]
 
-# A JSON string literal, or a bare non-finite number token outside strings.
-_NON_FINITE = re.compile(r'"(?:[^"\\]|\\.)*"|-?Infinity|NaN')
+#: Files from this size on can hold a string or a document too large for Spark's parser.
+LARGE_FILE_BYTES = 8 * 1024 * 1024
+#: Fields that the rules and the fact tables read, at any depth. Node ids are keys of objects.
+_READ_FIELDS = {
+    "metadata", "dbt_schema_version", "invocation_id", "generated_at", "dbt_version", "adapter_type", "nodes", "results",
+    "args", "which", "elapsed_time", "unique_id", "status", "execution_time", "failures", "adapter_response",
+    "rows_affected", "timing", "name", "started_at", "completed_at", "resource_type"}
+#: Longer texts are invalid or cut wherever they are read, so no more of them is kept.
+_TEXT_KEPT = 2_000
 
 
-def _null_non_finite(text: str | None) -> str | None:
-    if text is None:
+def _read_fields(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    """A parsed object without what nobody reads; objects stay, as their keys may be node ids."""
+    return {key[:_TEXT_KEPT]: value[:_TEXT_KEPT] if isinstance(value, str) else value
+            for key, value in pairs if key in _READ_FIELDS or isinstance(value, dict)}
+
+
+def reduce_json(content: bytes | None) -> str | None:
+    """The document as JSON that holds only what is read; null if it isn't valid JSON."""
+    if content is None:
+        return None
+    try:
+        document = json.loads(bytes(content).decode("utf-8-sig"), object_pairs_hook=_read_fields, parse_constant=lambda _: None)
+    except (ValueError, RecursionError):
         return None
-    return _NON_FINITE.sub(lambda m: m.group(0) if m.group(0)[0] == '"' else "null", text)
+    return json.dumps(document)
 
 
 @F.pandas_udf(T.StringType())
-def null_non_finite(texts: pd.Series) -> pd.Series:
-    """Replace bare NaN / Infinity / -Infinity values (not inside strings) with null."""
-    return texts.map(_null_non_finite)
+def reduced_json(contents: pd.Series) -> pd.Series:
+    return contents.map(reduce_json)
 
 
 # ---------------------------------------------------------------- variant helpers
@@ -113,9 +132,11 @@ def _text_of(raw: Column) -> Column:
 def _parsed(text: Column) -> tuple[Column, Column, Column]:
     """(variant, json_ok, root_is_object) for decoded text."""
     first = F.substring(F.trim(text, F.lit(" \t\n\r")), 1, 1)
-    # The parser ignores what follows a value. Inside an array whose end is known nothing can.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
-    alone = ((F.try_variant_get(enclosed, "$[1]", "string") == "end")
+    # The parser ignores what follows a value. Inside an array that ends with the text's own
+    # digest nothing can, as no text holds its digest.
+    digest = F.sha2(text, 256)
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    alone = ((F.try_variant_get(enclosed, "$[1]", "string") == digest)
              & F.try_variant_get(enclosed, "$[2]", "variant").isNull())
     variant = vget(enclosed, "$[0]")
     ok = (text.isNotNull() & F.coalesce(F.is_valid_utf8(text), F.lit(False))
@@ -199,19 +220,18 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
     executor recomputes from the checkpoint instead of from the raw files.
     """
     ensure_session_settings(pairs.sparkSession)
-    base = pairs.select(*KEY, "manifest", F.col("error_code").alias("input_code"),
+    base = pairs.select(*KEY, "manifest", "run_results", F.col("error_code").alias("input_code"),
                         F.when(F.col("error_code").isNull(), _text_of(F.col("manifest")))
                         .alias("m_text"),
                         F.when(F.col("error_code").isNull(), _text_of(F.col("run_results")))
                         .alias("r_text"))
     base = optimizer_barrier(base)
-    # Bare non-finite numbers are rare: only rows holding such a token go through Python.
-    token = "NaN|Infinity"
-    flagged = (F.coalesce(F.col("m_text").rlike(token), F.lit(False))
-               | F.coalesce(F.col("r_text").rlike(token), F.lit(False)))
-    base = base.filter(~flagged).unionByName(
-        base.filter(flagged).withColumn("m_text", null_non_finite("m_text"))
-        .withColumn("r_text", null_non_finite("r_text")))
+    # Bare non-finite numbers and very large files are rare: only their rows go through Python.
+    unusual = F.lit(False)
+    for text in ("m_text", "r_text"):
+        unusual |= F.coalesce(F.col(text).rlike("NaN|Infinity") | (F.octet_length(text) >= LARGE_FILE_BYTES), F.lit(False))
+    base = base.filter(~unusual).unionByName(
+        base.filter(unusual).withColumn("m_text", reduced_json("manifest")).withColumn("r_text", reduced_json("run_results")))
 
     m, m_ok, m_obj = _parsed(F.col("m_text"))
     r, r_ok, r_obj = _parsed(F.col("r_text"))

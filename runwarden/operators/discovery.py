@@ -24,6 +24,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runwarden.functions.prefilter import possible_matches
 from runwarden.functions.ranking import number_within
 from runwarden.functions.text import enum_text
 from runwarden.schemas import KEY, RUN, TASK_RUN
@@ -194,38 +195,32 @@ def staged_attempts(files: DataFrame, staging_root: str) -> DataFrame:
 def staged_artifacts(files: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per valid staged attempt, the bytes of its manifest and run results files.
 
-    Files are matched to their attempt by path, one shuffle on the leaf path.
-    Either file may be absent (null bytes). Over 100 MiB for a file or the
-    pair gives STAGED_ARTIFACT_SIZE_INVALID; neither file gives
+    Files are chosen by path and length first. Their bytes are read afterwards, and those
+    of other attempts leave the scan no further. Either file may be absent (null bytes). Over 100 MiB for a
+    file or the pair gives STAGED_ARTIFACT_SIZE_INVALID; neither file gives
     STAGED_ARTIFACT_NOT_PRODUCED.
     """
     suffix = "\\A(.*)/target/(manifest\\.json|run_results\\.json)\\z"
-    artifact_files = files.filter(~F.col("is_dir") & F.col("path").rlike(suffix)).select(
-        F.regexp_extract("path", suffix, 1).alias("leaf"),
-        F.regexp_extract("path", suffix, 2).alias("name"), "length", "content")
-    is_manifest = F.col("name") == "manifest.json"
-    pairs = artifact_files.groupBy("leaf").agg(
-        F.max(F.when(is_manifest, F.col("length"))).alias("manifest_length"),
-        F.max(F.when(~is_manifest, F.col("length"))).alias("run_results_length"),
-        F.max(F.when(is_manifest, F.col("content"))).alias("manifest"),
-        F.max(F.when(~is_manifest, F.col("content"))).alias("run_results"))
-    leaves = attempts.filter(F.col("error_code").isNull()).select(
-        F.col("path").alias("leaf"), *KEY)
-    joined = leaves.join(pairs, "leaf", "left")
-    ml, rl = F.coalesce(F.col("manifest_length"), F.lit(0)), \
-        F.coalesce(F.col("run_results_length"), F.lit(0))
+    leaves = attempts.filter(F.col("error_code").isNull()).select(F.col("path").alias("leaf"), *KEY)
+    listed = files.filter(~F.col("is_dir") & F.col("path").rlike(suffix)).select(
+        F.regexp_extract("path", suffix, 1).alias("leaf"), "path", "length")
+    is_manifest = F.col("path").endswith("manifest.json")
+    found = leaves.join(listed, "leaf", "left").groupBy("leaf", *KEY).agg(
+        *[F.max(F.when(chosen, F.col(column))).alias(f"{name}_{column}")
+          for name, chosen in [("manifest", is_manifest), ("run_results", ~is_manifest)]
+          for column in ["path", "length"]])
+    ml, rl = F.coalesce("manifest_length", F.lit(0)), F.coalesce("run_results_length", F.lit(0))
     oversize = (ml > MAX_STAGED_BYTES) | (rl > MAX_STAGED_BYTES) | (ml + rl > MAX_STAGED_BYTES)
-    absent = F.col("manifest_length").isNull() & F.col("run_results_length").isNull()
-    code = (F.when(oversize, F.lit("STAGED_ARTIFACT_SIZE_INVALID"))
-            .when(absent, F.lit("STAGED_ARTIFACT_NOT_PRODUCED")))
-
-    def present(length: str, content: str) -> Column:
-        return F.when(~oversize & F.col(length).isNotNull(),
-                      F.coalesce(F.col(content), F.unhex(F.lit(""))))
-
-    return joined.select(*KEY, present("manifest_length", "manifest").alias("manifest"),
-                         present("run_results_length", "run_results").alias("run_results"),
-                         code.alias("error_code"))
+    absent = F.col("manifest_path").isNull() & F.col("run_results_path").isNull()
+    judged = found.withColumn("error_code", F.when(oversize, F.lit("STAGED_ARTIFACT_SIZE_INVALID"))
+                              .when(absent, F.lit("STAGED_ARTIFACT_NOT_PRODUCED")))
+    wanted = judged.filter(F.col("error_code").isNull()).select(
+        "leaf", F.explode(F.array_compact(F.array("manifest_path", "run_results_path"))).alias("path"))
+    contents = possible_matches(files.select("path", "content"), wanted, ["path"]).join(wanted, "path")
+    pairs = contents.groupBy("leaf").agg(
+        *[F.max(F.when(chosen, F.coalesce("content", F.unhex(F.lit(""))))).alias(name)
+          for name, chosen in [("manifest", is_manifest), ("run_results", ~is_manifest)]])
+    return judged.join(pairs, "leaf", "left").select(*KEY, "manifest", "run_results", "error_code")
 
 
 def correlate_staging(attempts: DataFrame, runs: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runwarden.functions.prefilter import split_by_match
 from runwarden.schemas import CAPTURE_STATUSES, KEY, RETRYABLE_STATUSES, TERMINAL_STATUSES
 
 
@@ -34,12 +35,14 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """Replace matched target rows with the source row (when ``condition``), append the rest.
 
     ``condition(t, s)`` receives column accessors for the target and source
-    rows. Target repeats are decided one by one.
+    rows. Target repeats are decided one by one. Only target rows that may match a
+    source row are shuffled; the others pass straight through.
     """
     if check:
         require_unique(source, keys)
     columns = target.columns
-    t = target.alias("t")
+    matching, others = split_by_match(target, source, keys)
+    t = matching.alias("t")
     s = source.select(*columns).withColumn("_src", F.lit(True)).alias("s")
 
     def tc(name: str) -> Column:
@@ -53,8 +56,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
                                                                     F.lit(False))
     joined = t.join(s, [tc(k) == sc(k) for k in keys], "left")
     kept = joined.select(*[F.when(replace, sc(c)).otherwise(tc(c)).alias(c) for c in columns])
-    added = source.select(*columns).join(target.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(added)
+    added = source.select(*columns).join(matching.select(*keys), list(keys), "left_anti")
+    return others.unionByName(kept).unionByName(added)
 
 
 def registry_replacement(t: Callable[[str], Column], s: Callable[[str], Column]) -> Column:

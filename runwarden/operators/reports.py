@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runwarden.functions.sizing import broadcast_if_small
+from runwarden.functions.prefilter import possible_matches
 from runwarden.operators.facts import NODE_COUNTS, problem_statuses
 from runwarden.schemas import KEY, RETRYABLE_STATUSES
 
@@ -87,11 +87,10 @@ LOOKUP_COLUMNS = KEY + [
 def lookup_attempts(registry: DataFrame, pairs: DataFrame) -> DataFrame:
     """Registry rows recording any (job_run_id, task_run_id) of ``pairs``.
 
-    ``pairs`` is a short list typed in by an operator; it is broadcast only
-    after its size is checked.
+    Rows that can't match are dropped before the join, so only few are shuffled.
     """
-    wanted = broadcast_if_small(pairs.select("job_run_id", "task_run_id").distinct())
-    return registry.join(wanted, ["job_run_id", "task_run_id"], "left_semi").select(
+    pair = ["job_run_id", "task_run_id"]
+    return possible_matches(registry, pairs, pair).join(pairs.select(*pair), pair, "left_semi").select(
         *LOOKUP_COLUMNS, F.col("archive_path").isNotNull().alias("archive_path_recorded"),
         "archive_sha256", "archive_bytes", "file_count", "invocation_id", "parser_version")
 
@@ -99,10 +98,9 @@ def lookup_attempts(registry: DataFrame, pairs: DataFrame) -> DataFrame:
 def lookup_by_key(df: DataFrame, keys: DataFrame) -> DataFrame:
     """Rows of ``df`` (registry, run health or node health) for the given attempt keys.
 
-    ``keys`` is a short operator-supplied list; it is broadcast only after its
-    size is checked.
+    Rows that can't match are dropped before the join, so only few are shuffled.
     """
-    return df.join(broadcast_if_small(keys.select(*KEY).distinct()), KEY, "left_semi")
+    return possible_matches(df, keys, KEY).join(keys.select(*KEY), KEY, "left_semi")
 
 
 COMPARE_ATTEMPT_COLUMNS = [
@@ -112,7 +110,7 @@ COMPARE_ATTEMPT_COLUMNS = [
 
 
 def _match_phases(phases: DataFrame, facts: DataFrame) -> DataFrame:
-    p = broadcast_if_small(phases).alias("p")
+    p = phases.alias("p")
     f = facts.withColumn("_found", F.lit(True)).alias("f")
     cond = [F.col(f"p.{k}") == F.col(f"f.{k}") for k in KEY]
     return p.join(f, cond, "left")

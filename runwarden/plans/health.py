@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runwarden.functions.prefilter import possible_matches
 from runwarden.operators import facts, merges, reports, timelines
 from runwarden.plans.settings import DEFAULT_NOW
 from runwarden.schemas import KEY, REQUIRED_COLUMNS
@@ -127,12 +128,20 @@ def lookup_attempts(spark: SparkSession, root: str) -> DataFrame:
                                    tables.comparison_phases(spark, root))
 
 
+def _facts_of(spark: SparkSession, root: str, attempts: DataFrame) -> list[DataFrame]:
+    """Registry, invocations and nodes without the rows of attempts that aren't in ``attempts``."""
+    return [possible_matches(table(spark, root), attempts, KEY)
+            for table in (tables.registry, tables.invocations, tables.node_results)]
+
+
 def compare_attempts(spark: SparkSession, root: str) -> DataFrame:
-    return reports.compare_attempts(tables.comparison_phases(spark, root), run_health(spark, root))
+    phases = tables.comparison_phases(spark, root)
+    return reports.compare_attempts(phases, facts.run_health(*_facts_of(spark, root, phases)[:2]))
 
 
 def compare_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return reports.compare_nodes(tables.comparison_phases(spark, root), node_health(spark, root))
+    phases = tables.comparison_phases(spark, root)
+    return reports.compare_nodes(phases, facts.node_health(*_facts_of(spark, root, phases)))
 
 
 def job_timeline_slices(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW,
@@ -230,8 +239,7 @@ def attempt_detail(spark: SparkSession, root: str, keys: DataFrame | None = None
         newest = F.max(F.struct("captured_at", *KEY)).alias("newest")
         keys = registry.groupBy("workspace_id", "job_id").agg(newest).select(*[f"newest.{name}" for name in KEY])
     keys = keys.select(*KEY).distinct()
-    registry, invocations, nodes = (
-        df.join(keys, KEY, "left_semi") for df in (registry, tables.invocations(spark, root), tables.node_results(spark, root)))
+    registry, invocations, nodes = (df.join(keys, KEY, "left_semi") for df in _facts_of(spark, root, keys))
     node = F.struct("resource_type", "node_name", "unique_id", "status", "execution_seconds")
     listed = facts.node_health(registry, invocations, nodes).groupBy(*KEY, "invocation_id").agg(
         F.sort_array(F.collect_list(node)).alias("nodes"))
