@@ -38,7 +38,8 @@ everything the rules don't read as soon as it has been parsed.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 import pandas as pd
@@ -157,6 +158,7 @@ class ParsedArtifacts:
     attempts: DataFrame
     results: DataFrame
     definitions: DataFrame
+    keys: list[str] = field(default_factory=lambda: list(KEY))
 
 
 def member_codes(manifest: Column, run_results: Column) -> Column:
@@ -206,10 +208,11 @@ _DOCUMENT_FIELDS = {
 
 
 def parse_artifacts(pairs: DataFrame, manifest_schema: str,
-                    run_results_schema: str, materialize: bool = True) -> ParsedArtifacts:
+                    run_results_schema: str, materialize: bool = True,
+                    keys: Sequence[str] = tuple(KEY)) -> ParsedArtifacts:
     """Parse and validate artifact pairs.
 
-    ``pairs`` has KEY, ``manifest`` and ``run_results`` (bytes) and
+    ``pairs`` has ``keys`` (KEY unless one attempt has several pairs), ``manifest`` and ``run_results`` (bytes) and
     ``error_code``, a code found before parsing (such as a missing member);
     rows carrying one keep it and are not parsed further. The work is split
     into successive projections so each value is extracted once.
@@ -220,7 +223,7 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
     executor recomputes from the checkpoint instead of from the raw files.
     """
     ensure_session_settings(pairs.sparkSession)
-    base = pairs.select(*KEY, "manifest", "run_results", F.col("error_code").alias("input_code"),
+    base = pairs.select(*keys, "manifest", "run_results", F.col("error_code").alias("input_code"),
                         F.when(F.col("error_code").isNull(), _text_of(F.col("manifest")))
                         .alias("m_text"),
                         F.when(F.col("error_code").isNull(), _text_of(F.col("run_results")))
@@ -236,7 +239,7 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
     m, m_ok, m_obj = _parsed(F.col("m_text"))
     r, r_ok, r_obj = _parsed(F.col("r_text"))
     docs = base.drop(BARRIER_COLUMN).select(
-                       *KEY, "input_code", "manifest", m.alias("m"), r.alias("r"),
+                       *keys, "input_code", "manifest", m.alias("m"), r.alias("r"),
                        m_ok.alias("m_ok"), m_obj.alias("m_obj"),
                        r_ok.alias("r_ok"), r_obj.alias("r_obj"))
     docs = docs.select("*", *[vget(F.col(doc), path).alias(name)
@@ -246,7 +249,7 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
     texts = ["m_schema", "r_schema", "m_invocation", "r_invocation", "generated", "version",
              "adapter", "which"]
     docs = docs.select(
-        *KEY, "input_code", "manifest", "m", "m_ok", "m_obj", "r_ok", "r_obj", "results",
+        *keys, "input_code", "manifest", "m", "m_ok", "m_obj", "r_ok", "r_obj", "results",
         is_object(F.col("m_metadata")).alias("m_metadata_obj"),
         is_object(F.col("r_metadata")).alias("r_metadata_obj"),
         is_object(F.col("m_nodes")).alias("m_nodes_obj"),
@@ -277,7 +280,7 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
                      .when(c("version_ok").isNull(), "ARTIFACT_FIELD_INVALID"))
     which = safe_text(c("which"), F.lit("unknown"), 64)
     docs = docs.select(
-        *KEY, "m", "results", document_code.alias("document_code"),
+        *keys, "m", "results", document_code.alias("document_code"),
         trailing_code.alias("trailing_code"), c("r_invocation_ok").alias("invocation_id"),
         "generated_at", c("version_ok").alias("dbt_version"),
         safe_text(c("adapter"), F.lit("unknown"), 64).alias("adapter_type"),
@@ -295,10 +298,10 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
     # filter here would be pushed below the projections above and inline
     # every extracted field into one enormous predicate.
     passed = c("document_code").isNull()
-    exploded = docs.select(*KEY, F.posexplode(F.when(passed, c("results")))
+    exploded = docs.select(*keys, F.posexplode(F.when(passed, c("results")))
                            .alias("pos", "res"))
-    results_df = _result_rows(exploded)
-    first_error = results_df.groupBy(*KEY).agg(
+    results_df = _result_rows(exploded, keys)
+    first_error = results_df.groupBy(*keys).agg(
         F.min_by("result_code", F.when(c("result_code").isNotNull(), c("pos")))
         .alias("result_code"),
         F.count(F.lit(1)).alias("total_nodes"),
@@ -306,8 +309,8 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
             ("success_nodes", SUCCESS_STATUSES), ("warning_nodes", WARNING_STATUSES),
             ("failed_nodes", FAILED_STATUSES), ("skipped_nodes", SKIPPED_STATUSES)]])
     counts = ["total_nodes", "success_nodes", "warning_nodes", "failed_nodes", "skipped_nodes"]
-    attempts = docs.drop("m", "results", BARRIER_COLUMN).join(first_error, KEY, "left").select(
-        *KEY,
+    attempts = docs.drop("m", "results", BARRIER_COLUMN).join(first_error, list(keys), "left").select(
+        *keys,
         F.coalesce("document_code", "result_code", "trailing_code").alias("error_code"),
         "invocation_id", "generated_at", "dbt_version", "adapter_type", "command",
         "elapsed_seconds", *[F.coalesce(c(n), F.lit(0)).cast("int").alias(n) for n in counts],
@@ -318,16 +321,16 @@ def parse_artifacts(pairs: DataFrame, manifest_schema: str,
         .otherwise("success"))
 
     definitions = docs.select(
-        *KEY, F.explode(F.when(passed, F.try_variant_get(c("m"), "$.nodes",
+        *keys, F.explode(F.when(passed, F.try_variant_get(c("m"), "$.nodes",
                                                           "map<string,variant>")))
         .alias("unique_id", "definition"))
     definitions = definitions.select(
-        *KEY, "unique_id", vget(c("definition"), "$.resource_type").alias("rt"),
+        *keys, "unique_id", vget(c("definition"), "$.resource_type").alias("rt"),
         vget(c("definition"), "$.name").alias("nm"))
-    definitions = definitions.select(*KEY, "unique_id",
+    definitions = definitions.select(*keys, "unique_id",
                                      _typed_text(c("rt")).alias("resource_type_raw"),
                                      _typed_text(c("nm")).alias("name_raw"))
-    return ParsedArtifacts(attempts, results_df, definitions)
+    return ParsedArtifacts(attempts, results_df, definitions, list(keys))
 
 
 _TIMING_FIELDS = "struct<name:variant,started_at:variant,completed_at:variant>"
@@ -355,20 +358,20 @@ _RESULT_FIELDS = ("struct<unique_id:variant,status:variant,execution_time:varian
                   "failures:variant,adapter_response:variant,timing:variant>")
 
 
-def _result_rows(exploded: DataFrame) -> DataFrame:
+def _result_rows(exploded: DataFrame, keys: Sequence[str]) -> DataFrame:
     # One cast reads every field a result needs; it is null when the element
     # is not an object.
-    rows = exploded.select(*KEY, "pos", F.try_variant_get(F.col("res"), "$", _RESULT_FIELDS)
+    rows = exploded.select(*keys, "pos", F.try_variant_get(F.col("res"), "$", _RESULT_FIELDS)
                            .alias("r"))
     rows = rows.select(
-        *KEY, "pos", F.col("r").isNotNull().alias("is_object"),
+        *keys, "pos", F.col("r").isNotNull().alias("is_object"),
         F.col("r.unique_id").alias("uid_v"), F.col("r.status").alias("status_v"),
         F.col("r.execution_time").alias("exec_v"), F.col("r.failures").alias("fail_v"),
         vget(F.col("r.adapter_response"), "$.rows_affected").alias("rows_v"),
         _first_timing(F.col("r.timing"), "compile").alias("compile_entry"),
         _first_timing(F.col("r.timing"), "execute").alias("execute_entry"))
     rows = rows.select(
-        *KEY, "pos", "is_object",
+        *keys, "pos", "is_object",
         _bounded(_typed_text(F.col("uid_v")), 1024).alias("unique_id"),
         _bounded(_typed_text(F.col("status_v")), 64).alias("status_text"),
         _number(F.col("exec_v")).alias("execution_seconds"),
@@ -378,19 +381,19 @@ def _result_rows(exploded: DataFrame) -> DataFrame:
           for e in ["compile", "execute"] for p, a in [("started", "start"),
                                                        ("completed", "end")]])
     rows = optimizer_barrier(rows).select(
-        *KEY, "pos", "is_object", "unique_id", "status_text", "execution_seconds", "failures",
+        *keys, "pos", "is_object", "unique_id", "status_text", "execution_seconds", "failures",
         "rows_affected", "compile_start", "compile_end", "execute_start", "execute_end",
         *[parse_iso_utc(F.col(f"{e}_{a}")).alias(f"{e}_{a}_ts")
           for e in ["compile", "execute"] for a in ["start", "end"]])
     compile_s, compile_err = _timing_columns("compile")
     execute_s, execute_err = _timing_columns("execute")
     rows = rows.select(
-        *KEY, "pos", "is_object", "unique_id", F.lower("status_text").alias("status"),
+        *keys, "pos", "is_object", "unique_id", F.lower("status_text").alias("status"),
         F.col("status_text").isNull().alias("status_invalid"), "execution_seconds",
         compile_s.alias("compile_seconds"), execute_s.alias("execute_seconds"),
         compile_err.alias("compile_error"), execute_err.alias("execute_error"),
         "failures", "rows_affected")
-    first_pos = F.min("pos").over(Window.partitionBy(*KEY, "unique_id"))
+    first_pos = F.min("pos").over(Window.partitionBy(*keys, "unique_id"))
     code = (F.when(~F.col("is_object"), "ARTIFACT_STRUCTURE_INVALID")
             .when(F.col("unique_id").isNull(), "ARTIFACT_FIELD_INVALID")
             .when(first_pos < F.col("pos"), "DUPLICATE_NODE_RESULT")
@@ -410,7 +413,7 @@ def invocation_rows(parsed: ParsedArtifacts, now: datetime) -> DataFrame:
     """One invocation fact row per attempt that passes validation."""
     ok = parsed.attempts.filter(F.col("error_code").isNull())
     return ok.select(
-        *KEY, "invocation_id", "generated_at", "dbt_version", "adapter_type", "command",
+        *parsed.keys, "invocation_id", "generated_at", "dbt_version", "adapter_type", "command",
         "invocation_status", "elapsed_seconds", "total_nodes", "success_nodes", "warning_nodes",
         "failed_nodes", "skipped_nodes", "manifest_sha256",
         F.lit(PARSER_VERSION).alias("parser_version"), F.lit(now).cast("timestamp")
@@ -419,11 +422,11 @@ def invocation_rows(parsed: ParsedArtifacts, now: datetime) -> DataFrame:
 
 def node_rows(parsed: ParsedArtifacts, now: datetime) -> DataFrame:
     """One node fact row per result of every attempt that passes validation."""
-    ok = parsed.attempts.filter(F.col("error_code").isNull()).select(*KEY, "invocation_id")
-    rows = (parsed.results.join(ok, KEY, "inner")
-            .join(parsed.definitions, [*KEY, "unique_id"], "left"))
+    ok = parsed.attempts.filter(F.col("error_code").isNull()).select(*parsed.keys, "invocation_id")
+    rows = (parsed.results.join(ok, parsed.keys, "inner")
+            .join(parsed.definitions, [*parsed.keys, "unique_id"], "left"))
     return rows.select(
-        *KEY, "invocation_id", "unique_id",
+        *parsed.keys, "invocation_id", "unique_id",
         safe_text(F.col("resource_type_raw"), F.lit("unknown"), 64).alias("resource_type"),
         safe_text(F.col("name_raw"), F.col("unique_id"), 512).alias("node_name"),
         "status", "execution_seconds", "compile_seconds", "execute_seconds", "failures",

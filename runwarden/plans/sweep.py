@@ -9,6 +9,9 @@ each output under ``out_dir`` in this order:
 3. ``capture_registry/``: the registry with new rows merged and cleanup
    reports applied.
 
+The fact tables and the registry are kept in buckets (``runwarden.sources.buckets``), and a
+sweep writes only those that hold an attempt it changed.
+
 The health views are then registered over the new tables, or over the old ones when a
 sweep fails before it has written new ones.
 
@@ -28,6 +31,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runwarden import schemas
 from runwarden.operators import archives, artifacts, capture, discovery, facts, merges
 from runwarden.plans import health
 from runwarden.plans.settings import (
@@ -37,12 +41,16 @@ from runwarden.plans.settings import (
 from runwarden.schemas import KEY
 from runwarden.session import new_output_dir
 from runwarden.sources import archive_store, tables
+from runwarden.sources.buckets import Buckets
 from runwarden.sources.tables import write_version
 
 
 @dataclass
 class SweepInputs:
-    """Tables a sweep reads. ``store_parts`` are the evidence store's folders."""
+    """Tables a sweep reads.
+
+    ``store_parts`` are the evidence store's folders, save those that ``buckets`` has an index of.
+    """
 
     job_runs: DataFrame
     staged_files: DataFrame
@@ -53,6 +61,21 @@ class SweepInputs:
     cleanup_reports: DataFrame
     job_run_health: DataFrame | None = None
     task_run_health: DataFrame | None = None
+    #: Buckets behind ``registry``, ``invocations``, ``nodes`` and the ``store_index`` of archives that
+    #: earlier sweeps stored; what is missing here begins with the rows given above.
+    buckets: dict[str, Buckets] = field(default_factory=dict)
+
+    def bucketed(self, name: str) -> Buckets:
+        if name in self.buckets:
+            return self.buckets[name]
+        if name == "store_index":
+            empty = self.registry.sparkSession.createDataFrame([], schemas.STORE_INDEX)
+            return Buckets(empty, ["archive_path"])
+        return Buckets(getattr(self, name))
+
+    def with_buckets(self, changed: dict[str, Buckets]) -> SweepInputs:
+        rows = {name: table.rows() for name, table in changed.items() if name != "store_index"}
+        return replace(self, buckets=self.buckets | changed, **rows)
 
 
 @dataclass
@@ -79,7 +102,7 @@ class SweepResult:
     nodes: DataFrame
     store_parts: list[str]
     summary: DataFrame
-    extra: dict = field(default_factory=dict)
+    buckets: dict[str, Buckets] = field(default_factory=dict)
 
 
 def inputs_from_root(spark: SparkSession, root: str) -> SweepInputs:
@@ -110,6 +133,7 @@ class Captured:
     parsed: artifacts.ParsedArtifacts
     outcomes: DataFrame
     store_parts: list[str]
+    store_index: Buckets
 
 
 def discover(inputs: SweepInputs, out_dir: str, cfg: SweepConfig, mode: str = "errorifexists",
@@ -177,13 +201,15 @@ def capture_attempts(inputs: SweepInputs, attempts: DataFrame, items: DataFrame,
                   .select(archives.archive_address(cfg.evidence_root, zone,
                                                    F.sha2("archive", 256)).alias("archive_path"),
                           F.col("archive").alias("content")))
-    store = archive_store.read_store(inputs.registry.sparkSession, inputs.store_parts)
-    store_outcomes = archive_store.store_archives(store, candidates, f"{out_dir}/store", cfg.now,
-                                                  mode)
+    spark, index = inputs.registry.sparkSession, inputs.bucketed("store_index")
+    store_outcomes = archive_store.store_archives(
+        archive_store.read_store(spark, inputs.store_parts), candidates, f"{out_dir}/store", cfg.now, mode, index.rows())
+    added = spark.read.parquet(f"{out_dir}/store/index")
+    index = index.rewritten(added, lambda rows: rows.unionByName(added), f"{out_dir}/store/all_indexed", mode)
     outcomes = write_version(
         capture.capture_outcomes(selected, staged, packed, parsed_attempts, inputs.registry,
                                  store_outcomes, cfg.evidence_root, cfg.now), "outcomes")
-    return Captured(parsed, outcomes, [*inputs.store_parts, f"{out_dir}/store/archives"])
+    return Captured(parsed, outcomes, [*inputs.store_parts, f"{out_dir}/store/archives"], index)
 
 
 def _of_complete(rows: DataFrame, captured: Captured) -> DataFrame:
@@ -193,20 +219,18 @@ def _of_complete(rows: DataFrame, captured: Captured) -> DataFrame:
 
 def merge_captured(inputs: SweepInputs, captured: Captured, out_dir: str, cfg: SweepConfig,
                    mode: str = "errorifexists", registry_name: str = "capture_registry") -> SweepInputs:
-    """Write the next versions of the facts, then of the registry; returns the inputs with them."""
-    invocations = tables.write_version(
-        merges.upsert_invocations(inputs.invocations, _of_complete(
-            artifacts.invocation_rows(captured.parsed, cfg.now), captured)),
-        f"{out_dir}/invocation_facts", mode)
-    nodes = tables.write_version(
-        merges.upsert_node_results(inputs.nodes, _of_complete(
-            artifacts.node_rows(captured.parsed, cfg.now), captured)),
-        f"{out_dir}/node_result_facts", mode)
-    registry = tables.write_version(
-        merges.merge_registry(inputs.registry, capture.registry_rows(captured.outcomes)),
-        f"{out_dir}/{registry_name}", mode)
-    return replace(inputs, registry=registry, invocations=invocations, nodes=nodes,
-                   store_parts=captured.store_parts)
+    """Write the changed buckets of the facts, then of the registry; returns the inputs with them."""
+    changed = {"store_index": captured.store_index}
+    for name, folder, fresh, upsert in [
+            ("invocations", "invocation_facts", artifacts.invocation_rows, merges.upsert_invocations),
+            ("nodes", "node_result_facts", artifacts.node_rows, merges.upsert_node_results)]:
+        rows = tables.write_version(_of_complete(fresh(captured.parsed, cfg.now), captured), f"{out_dir}/work/new_{name}", mode)
+        changed[name] = inputs.bucketed(name).rewritten(
+            rows, lambda stored, rows=rows, upsert=upsert: upsert(stored, rows), f"{out_dir}/{folder}", mode)
+    rows = capture.registry_rows(captured.outcomes)
+    changed["registry"] = inputs.bucketed("registry").rewritten(
+        rows, lambda stored: merges.merge_registry(stored, rows), f"{out_dir}/{registry_name}", mode)
+    return inputs.with_buckets(changed)
 
 
 def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = None,
@@ -228,15 +252,15 @@ def run_sweep(inputs: SweepInputs, out_dir: str, config: SweepConfig | None = No
     reports = _reports_after_capture(inputs.cleanup_reports, merged.registry)
     pending = discovery.cleanup_candidates(
         facts.capture_state(merged.registry, merged.invocations, merged.nodes))
-    registry = tables.write_version(merges.record_cleanup(merged.registry, reports),
-                                    f"{out_dir}/capture_registry", mode)
+    merged = merged.with_buckets({"registry": merged.bucketed("registry").rewritten(
+        reports, lambda stored: merges.record_cleanup(stored, reports), f"{out_dir}/capture_registry", mode)})
     cleanup = (pending.select(*KEY).join(merges.latest_cleanup_reports(reports),
                                          KEY, "inner"))
-    health.register_views(registry, merged.invocations, merged.nodes, inputs.job_run_health,
+    health.register_views(merged.registry, merged.invocations, merged.nodes, inputs.job_run_health,
                           inputs.task_run_health)
     summary = sweep_summary(found.correlated, found.state, found.backlog, captured.outcomes, cleanup)
-    return SweepResult(out_dir, found.backlog, captured.outcomes, registry, merged.invocations,
-                       merged.nodes, merged.store_parts, summary)
+    return SweepResult(out_dir, found.backlog, captured.outcomes, merged.registry, merged.invocations,
+                       merged.nodes, captured.store_parts, summary, merged.buckets)
 
 
 def _reports_after_capture(reports: DataFrame, registry: DataFrame) -> DataFrame:

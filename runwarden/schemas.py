@@ -119,6 +119,9 @@ STAGED_FILES = _schema(
     ("path", S), ("is_dir", B), ("length", L), ("modified_at", TS), ("content", T.BinaryType()),
 )
 
+STORE_INDEX = T.StructType([
+    T.StructField("archive_path", T.StringType()), T.StructField("stored_sha256", T.StringType()),
+    T.StructField("stored_bytes", T.LongType())])
 ARCHIVE_STORE = _schema(("archive_path", S), ("content", T.BinaryType()), ("stored_at", TS))
 
 CLEANUP_RESULTS = _keyed(

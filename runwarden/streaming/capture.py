@@ -10,6 +10,7 @@ watermark is needed.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +22,21 @@ from runwarden.session import new_output_dir
 from runwarden.sources import tables
 from runwarden.streaming.run_history import latest_runs, read_history, snapshot_stream
 
+#: What a batch hands on to the next one.
+STATE_TABLES = ("registry", "invocations", "nodes", "store_index")
+
 
 def _state_inputs(spark: SparkSession, root: str, state_dir: str, batch_id: int,
                   history_dir: str) -> SweepInputs:
-    base = inputs_from_root(spark, root)
-    store_parts = list(base.store_parts)
-    registry, invocations, nodes = base.registry, base.invocations, base.nodes
-    for earlier in range(batch_id):
-        folder = f"{state_dir}/batch={earlier}"
-        if tables.is_directory(spark, f"{folder}/capture_registry"):
-            store_parts.append(f"{folder}/store/archives")
-            registry = spark.read.parquet(f"{folder}/capture_registry")
-            invocations = spark.read.parquet(f"{folder}/invocation_facts")
-            nodes = spark.read.parquet(f"{folder}/node_result_facts")
-    return SweepInputs(job_runs=latest_runs(read_history(spark, history_dir)),
-                       staged_files=base.staged_files, registry=registry,
-                       invocations=invocations, nodes=nodes, store_parts=store_parts,
-                       cleanup_reports=base.cleanup_reports, job_run_health=base.job_run_health,
-                       task_run_health=base.task_run_health)
+    """The tables under ``root`` with what the batches before this one changed.
+
+    Only the last batch's list of buckets is read, however many came before.
+    """
+    base = replace(inputs_from_root(spark, root), job_runs=latest_runs(read_history(spark, history_dir)))
+    if batch_id == 0:
+        return base
+    saved = f"{state_dir}/batch={batch_id - 1}/version"
+    return base.with_buckets({name: base.bucketed(name).restored(spark, f"{saved}/{name}") for name in STATE_TABLES})
 
 
 def sweep_batch(spark: SparkSession, root: str, history_dir: str, state_dir: str,
@@ -47,7 +45,10 @@ def sweep_batch(spark: SparkSession, root: str, history_dir: str, state_dir: str
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{history_dir}/batch={batch_id}")
         inputs = _state_inputs(spark, root, state_dir, batch_id, history_dir)
-        result = run_sweep(inputs, f"{state_dir}/batch={batch_id}", config, mode="overwrite")
+        folder = f"{state_dir}/batch={batch_id}"
+        result = run_sweep(inputs, folder, config, mode="overwrite")
+        for name in STATE_TABLES:
+            result.buckets[name].save(f"{folder}/version/{name}", "overwrite")
         result.summary.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .parquet(f"{state_dir}/summaries/batch={batch_id}")
     return process
