@@ -337,3 +337,15 @@ def test_invocation_counts_match_brute_force(spark, root):
         ok = (isinstance(elapsed, (int, float)) and not isinstance(elapsed, bool)
               and math.isfinite(elapsed) and elapsed >= 0)
         assert row.elapsed_seconds == (float(elapsed) if ok else 0.0)
+
+
+def test_phase_seconds_of_each_node(spark):
+    def timing(*entries):
+        return [dict(zip(("name", "started_at", "completed_at"), entry)) for entry in entries]
+
+    noon, later = "2026-01-01T12:00:00Z", "2026-01-01T13:00:01.5+01:00"
+    results = [result("a", timing=timing(("execute", noon, later), ("execute", noon, noon), ("compile", later, noon))),
+               result("b", timing=timing(("compile", None, later))), result("c", timing=None)]
+    got = {row.unique_id: (row.compile_seconds, row.execute_seconds)
+           for row in artifacts.phase_seconds(parse(spark, [(manifest(), run_results(results))])).collect()}
+    assert got == {"a": (0.0, 1.5), "b": (None, None), "c": (None, None)}
