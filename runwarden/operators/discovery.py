@@ -19,6 +19,7 @@ walking folders one attempt at a time:
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,12 +93,17 @@ def completed_tasks(job_runs: DataFrame, now: datetime, lookback_days: int = 59,
     return tasks_of(listed_runs(job_runs, now, lookback_days), task_key)
 
 
-def tasks_of(runs: DataFrame, task_key: str = "dbt_build") -> DataFrame:
-    """The ``task_key`` tasks of ``runs`` (one snapshot per run), one row per task."""
+def tasks_of(runs: DataFrame, task_key: str | None = "dbt_build", more: Sequence[str] = ()) -> DataFrame:
+    """The ``task_key`` tasks of ``runs`` (one snapshot per run), one row per task.
+
+    None takes tasks of any key. ``more`` names further fields of the tasks to return.
+    """
     tasks = runs.select(
         F.col("workspace_id"), F.col("job_id"), F.col("run_id").alias("job_run_id"),
         F.col("start_time").alias("run_start_time"), F.explode("tasks").alias("t"))
-    tasks = tasks.filter((F.col("t.task_key") == task_key) & F.col("t.run_id").isNotNull())
+    tasks = tasks.filter(F.col("t.run_id").isNotNull())
+    if task_key is not None:
+        tasks = tasks.filter(F.col("t.task_key") == task_key)
     attempt = F.coalesce(F.col("t.attempt_number"), F.lit(0))
     return tasks.select(
         "workspace_id", "job_id", "job_run_id", "run_start_time",
@@ -106,6 +112,7 @@ def tasks_of(runs: DataFrame, task_key: str = "dbt_build") -> DataFrame:
         F.col("t.termination_code").alias("termination_code"),
         F.col("t.commands").alias("commands"),
         F.when(attempt < 0, F.lit("RUN_IDENTIFIER_INVALID")).alias("error_code"),
+        *[F.col(f"t.{name}").alias(name) for name in more],
     )
 
 

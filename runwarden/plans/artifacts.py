@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from runwarden.plans.settings import (
     DEFAULT_NOW, MANIFEST_SCHEMA, RUN_RESULTS_SCHEMA, STAGING_ROOT,
 )
 from runwarden.schemas import KEY
+from runwarden.session import new_output_dir
 from runwarden.sources import tables
 
 
@@ -53,17 +55,32 @@ def phase_seconds(spark: SparkSession, root: str) -> DataFrame:
     return artifacts.phase_seconds(parsed_staged(spark, root))
 
 
-def artifact_ingest(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    """Validate staged artifacts and flatten them: one outcome row per staged attempt.
+@dataclass(frozen=True)
+class Ingested:
+    """What became of each staged attempt, and the fact tables written from the valid ones."""
 
-    Valid attempts are flattened (their invocation and node counts are
-    shown); invalid ones are quarantined with their code. The full fact rows
-    come from ``invocations`` and ``node_results``, which share this parse.
-    """
-    parsed = parsed_staged(spark, root)
-    nodes = artifacts.node_rows(parsed, now).groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("node_rows"))
-    return parsed.attempts.join(nodes, KEY, "left").select(
+    outcomes: DataFrame
+    invocations: DataFrame
+    nodes: DataFrame
+
+
+def ingest(pairs: DataFrame, out_dir: str, now: datetime) -> Ingested:
+    """Validate artifact pairs and write the facts of those that pass as two tables under ``out_dir``."""
+    parsed = artifacts.parse_artifacts(pairs, MANIFEST_SCHEMA, RUN_RESULTS_SCHEMA)
+    invocation_facts = tables.write_version(artifacts.invocation_rows(parsed, now), f"{out_dir}/invocation_facts")
+    node_facts = tables.write_version(artifacts.node_rows(parsed, now), f"{out_dir}/node_result_facts")
+    counts = node_facts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("node_rows"))
+    outcomes = parsed.attempts.join(counts, KEY, "left").select(
         *KEY, F.when(F.col("error_code").isNull(), "FLATTENED").otherwise("QUARANTINED")
         .alias("outcome"), "error_code", "invocation_id", "invocation_status", "total_nodes",
         F.coalesce(F.col("node_rows"), F.lit(0)).alias("node_rows"))
+    return Ingested(outcomes, invocation_facts, node_facts)
+
+
+def artifact_ingest(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Validate staged artifacts and flatten them into fact tables: one outcome row per staged attempt.
+
+    Valid attempts become invocation and node rows in a new folder; invalid ones are
+    quarantined with their code.
+    """
+    return ingest(staged_pairs(spark, root), new_output_dir(spark, "artifact_ingest"), now).outcomes
