@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runwarden.operators import models, quality
+from runwarden.operators import guards, models, quality
 from runwarden.session import new_output_dir
 from runwarden.sources import seeds
 from runwarden.sources.tables import write_version
@@ -172,3 +172,37 @@ def model_build(spark: SparkSession, root: str) -> DataFrame:
     build = build_models(spark, seeds.taxi_seed(spark, root), seeds.weather_seed(spark, root),
                          new_output_dir(spark, "trips"), new_output_dir(spark, "station_summary"))
     return build.tests
+
+
+@dataclass
+class GuardedBuild:
+    """Models built from sound seed rows, and how many rows of each seed were judged how."""
+
+    models: ModelBuild
+    reasons: DataFrame
+
+
+def build_guarded(spark: SparkSession, taxi_seed: DataFrame, weather_seed: DataFrame, out_dir: str) -> GuardedBuild:
+    """Set aside the seed rows that the data tests would reject, then build and test the models.
+
+    Rows set aside are written under ``out_dir`` with their reason, as are the tables and
+    the results of the tests.
+    """
+    weather = write_version(guards.judge_weather(weather_seed), f"{out_dir}/judged_weather")
+    trips_judged = guards.judge_trips(taxi_seed)
+    accepted = F.col("reason") == guards.ACCEPTED
+    write_version(weather.filter(~accepted), f"{out_dir}/set_aside/weather_daily_seed")
+    write_version(trips_judged.filter(~accepted), f"{out_dir}/set_aside/taxi_trip_seed")
+    build = build_models(spark, trips_judged.filter(accepted).drop("reason"), weather.filter(accepted).drop("reason", "rows"),
+                         f"{out_dir}/trips", f"{out_dir}/station_summary")
+    build.tests = write_version(build.tests, f"{out_dir}/tests")
+    counts = [judged.groupBy("reason").agg(F.sum(rows).cast("bigint").alias("rows")).select(
+        F.lit(seed).alias("seed_name"), "reason", "rows")
+        for seed, judged, rows in [("taxi_trip_seed", trips_judged, F.lit(1)), ("weather_daily_seed", weather, F.col("rows"))]]
+    return GuardedBuild(build, counts[0].unionByName(counts[1]))
+
+
+def guarded_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the models from seeds that may be dirty; the rows of each seed by what became of them."""
+    return build_guarded(spark, seeds.taxi_seed(spark, root), seeds.weather_seed(spark, root),
+                         new_output_dir(spark, "guarded_build")).reasons
