@@ -130,20 +130,28 @@ def registry_violations(registry: DataFrame) -> DataFrame:
     ).filter(F.col("rows").isNotNull())
 
 
-def idempotency_audit(registry: DataFrame, invocations: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per KEY with a COMPLETE row: registry, invocation and node row counts, and a verdict."""
-    complete_keys = registry.filter(F.col("capture_status") == "COMPLETE").select(*KEY).distinct()
+def rows_stored(keys: DataFrame, registry: DataFrame, invocations: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``keys`` with the numbers of rows that each table holds for them, 0 when there are none."""
     reg = registry.groupBy(*KEY).agg(F.count(F.lit(1)).alias("registry_rows"))
     inv = invocations.groupBy(*KEY).agg(F.count(F.lit(1)).alias("invocation_rows"))
     nod = nodes.groupBy(*KEY).agg(F.count(F.lit(1)).alias("node_rows"),
                                   F.count_distinct("unique_id").alias("distinct_node_ids"))
-    out = (complete_keys.join(reg, KEY, "left").join(inv, KEY, "left").join(nod, KEY, "left")
-           .select(*KEY, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
-                           ["registry_rows", "invocation_rows", "node_rows",
-                            "distinct_node_ids"]]))
-    passed = ((F.col("registry_rows") == 1) & (F.col("invocation_rows") == 1)
-              & (F.col("node_rows") > 0) & (F.col("node_rows") == F.col("distinct_node_ids")))
-    return out.withColumn("passed", passed)
+    counts = ["registry_rows", "invocation_rows", "node_rows", "distinct_node_ids"]
+    return keys.join(reg, KEY, "left").join(inv, KEY, "left").join(nod, KEY, "left").select(
+        *keys.columns, *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name) for name in counts])
+
+
+def facts_stored_once() -> Column:
+    """Whether the counts of ``rows_stored`` are those of one whole capture."""
+    return ((F.col("invocation_rows") == 1) & (F.col("node_rows") > 0)
+            & (F.col("node_rows") == F.col("distinct_node_ids")))
+
+
+def idempotency_audit(registry: DataFrame, invocations: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per KEY with a COMPLETE row: registry, invocation and node row counts, and a verdict."""
+    complete_keys = registry.filter(F.col("capture_status") == "COMPLETE").select(*KEY).distinct()
+    return rows_stored(complete_keys, registry, invocations, nodes).withColumn(
+        "passed", (F.col("registry_rows") == 1) & facts_stored_once())
 
 
 def acceptance_check(registry: DataFrame) -> DataFrame:
