@@ -4,9 +4,12 @@ Few enough shingles may differ between two linked documents that, once the shing
 dealt into one more part than that, some part is the same in both. As more than one is, the parts
 that say least can be left out, so boilerplate proposes no pairs. Documents sharing a part
 are candidates. Each is first compared with one that leads many of its parts, which
-settles groups of copies; where candidates still lie in different components, signature
+settles groups of near copies; where candidates still lie in different components, signature
 trees are joined. Their nodes hold the combined token bitmap and the size range of the
 sets below, and a pair of nodes is followed only while its sets could overlap enough.
+
+Text is read where it lies and never shuffled. Documents with equal sets are linked at once and
+only the first of them goes on. Sets are written only for documents that share a part.
 """
 
 from __future__ import annotations
@@ -17,22 +20,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from runwarden.llm.arrow import with_computed
+from runwarden.functions.prefilter import possible_matches
+from runwarden.llm.arrow import text_blocks, with_computed
 from runwarden.llm.components import connected_components
-from runwarden.llm.exchange import Blocks, answer, groups, look_up
 from runwarden.llm.hashing import mix, runs_of, slices, split_words, text_buffer
 from runwarden.llm.storage import store
 from runwarden.sources.tables import read_table
 
-_PART = np.dtype([("key", "<u8"), ("owner", "<i8"), ("count", "<u4")])
-_LEADER = np.dtype([("key", "<u8"), ("owner", "<i8")])
+_BLOCK_BYTES = 4_000_000
 _BITS = 4096
 _FANOUT = 8
 _TREE_SETS = 1000
-#: Bounds of what is gathered to tell boilerplate; they change the cost, never the links.
-SAMPLED_DOCUMENTS = 5_000
-FREQUENT_SHINGLES = 100_000
+#: Shingles are counted in so many slots, which are summed in slices.
+_SLOT_BITS = 20
+_SLICES = 16
+_SHINGLES_PER_PLACE = 2_000_000
 
 
 def shingle_sets(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,25 +65,62 @@ def _class_bounds(largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def frequent_shingles(rows: DataFrame, length: int) -> np.ndarray:
-    """Shingles that several of about SAMPLED_DOCUMENTS documents share, sorted.
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in batches:
+        for begin, end in text_blocks(batch["text"], _BLOCK_BYTES):
+            yield pa.Table.from_batches([batch.slice(begin, end - begin)])
 
-    They only say which parts to leave out first, so any answer gives the same links.
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+
+
+def described(rows: DataFrame, length: int) -> DataFrame:
+    """doc_id, n_shingles and a ``digest`` of the set of each document.
+
+    Further rows have a ``slice`` of the ``counts`` of all documents' shingles by slot.
     """
-    share = min(1.0, SAMPLED_DOCUMENTS / max(rows.count(), 1))
-    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    schema = T.StructType([T.StructField("doc_id", rows.schema["doc_id"].dataType), *T.StructType.fromDDL(
+        "n_shingles long, digest long, slice int, counts binary").fields])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << _SLOT_BITS, np.uint32)
+        kind = None
+        for table in _tables(batches):
+            shingles, first = shingle_sets(table, length)
+            counts += np.bincount(_slots(shingles), minlength=len(counts)).astype(np.uint32)
+            sums = np.r_[np.uint64(0), np.cumsum(mix(shingles ^ np.uint64(0x9e3779b9)))]
+            sizes, ids = np.diff(first), table["doc_id"].combine_chunks()
+            digests = mix(sums[first[1:]] - sums[first[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+            kind = ids.type
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes), pa.array(digests), pa.nulls(len(ids), pa.int32()), pa.nulls(len(ids), pa.binary())], schema.names)
+        if kind is not None:
+            none = [pa.nulls(_SLICES, kind), *[pa.nulls(_SLICES, pa.int64())] * 2]
+            yield pa.RecordBatch.from_arrays([*none, pa.array(range(_SLICES), pa.int32()), pa.array(
+                [own.tobytes() for own in np.split(counts, _SLICES)], pa.binary())], schema.names)
+
+    return rows.select("doc_id", "text").mapInArrow(describe, schema)
+
+
+def common_slots(counted: DataFrame) -> np.ndarray:
+    """Which slots hold a shingle that many documents share, from the counts of the whole corpus.
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shingles, _ = shingle_sets(pa.Table.from_batches([batch]), length)
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], ["shingle"])
+    They only say which parts to leave out first, so any answer gives the same links.
+    """
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros((1 << _SLOT_BITS) // _SLICES, np.int64)
+        for own in table["counts"]:
+            total += np.frombuffer(own.as_buffer(), np.uint32)
+        return pa.table([table["slice"][:1], pa.array([total.tobytes()], pa.binary())], ["slice", "counts"])
 
-    counted = sample.select("text").mapInArrow(listed, "shingle long").groupBy("shingle").count()
-    common = counted.filter("count > 2").orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES)
-    return np.sort(np.array([row["shingle"] for row in common.collect()], np.int64).view(np.uint64))
+    summed = counted.filter("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(add, "slice int, counts binary")
+    slices = sorted(summed.collect())
+    counts = np.concatenate([np.frombuffer(row["counts"], np.int64) for row in slices]) if slices else np.zeros(1 << _SLOT_BITS)
+    return counts > 2 * counts.mean() + 8
 
 
-def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(key, set) for the telling parts of each set; linked sets have a key in common.
 
     Sets are dealt by the size class of the larger of two linked ones, so a set is dealt for
@@ -90,7 +131,7 @@ def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int, frequent: n
     sizes = np.diff(first)
     bounds = _class_bounds(int(sizes.max(initial=0)) * 100 // percent + 1)
     own = np.searchsorted(bounds, sizes, side="right") - 1
-    rare = ~np.isin(shingles, frequent)
+    rare = ~common[_slots(shingles)]
     keys, owners = [], []
     for up in range(len(bounds)):
         level = own + up
@@ -122,60 +163,83 @@ def part_keys(shingles: np.ndarray, first: np.ndarray, percent: int, frequent: n
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _judge_parts(records: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order, begins = groups(records["key"])
-    records, blocks = records[order], blocks[order]
-    size = np.diff(np.r_[begins, len(records)])
-    answers = np.empty(len(records), _LEADER)
-    answers["key"] = records["key"]
-    answers["owner"] = np.repeat(np.minimum.reduceat(records["owner"], begins), size)
-    told = np.repeat(np.add.reduceat(records["count"].astype(np.int64), begins) > 1, size)
-    return answers[told], blocks[told]
+def _led(parts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(document, leader, shared parts): the leader of a part is its smallest document; then the distinct parts and their leaders."""
+    order = np.lexsort((owners, parts))
+    parts, owners = parts[order], owners[order]
+    begins = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]][: len(parts)])
+    leaders = np.repeat(owners[begins], np.diff(np.r_[begins, len(parts)]))
+    others = owners != leaders
+    pairs = np.stack([owners[others], leaders[others]])
+    pairs = pairs[:, np.lexsort(pairs)]
+    new = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)][: pairs.shape[1]])
+    return pairs[0, new], pairs[1, new], np.diff(np.r_[new, pairs.shape[1]]), parts[begins], owners[begins]
+
+
+def _spread(ids: np.ndarray) -> bytes:
+    """Ids byte by byte, all first bytes first: the upper ones are mostly equal and compress well."""
+    return np.ascontiguousarray(ids, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _gathered(spread: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(own.as_buffer(), np.uint8).reshape(8, -1).T).view("<i8").ravel()
+                           for own in spread])
 
 
-def candidates(rows: DataFrame, length: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, ``leaders`` (the smallest document at each shared part) and the set, if any.
+def candidates(rows: DataFrame, length: int, percent: int, common: np.ndarray, places: int) -> DataFrame:
+    """doc_id, leader and ``times``: how many parts a document shares with their smallest document.
 
-    The first leader is the one at most of the parts.
+    Documents that share a part are connected by these rows. Parts are compared within a block of text
+    first, so one that fills the corpus costs a record a block. A place sees only 32 bits of a part; the few
+    documents that share no more than those are told apart when sets are compared.
     """
-    blocks = Blocks(rows, ["doc_id", "text"])
-    frequent = rows.sparkSession.sparkContext.broadcast(frequent_shingles(rows, length))
-
-    def keyed(table: pa.Table) -> tuple[np.ndarray, ...]:
-        shingles, first = shingle_sets(table, length)
-        keys, owners = part_keys(shingles, first, percent, frequent.value)
-        ids = table["doc_id"].combine_chunks()
-        named = ~ids.is_null().to_numpy(zero_copy_only=False)[owners]
-        ids = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        return shingles, first, keys[named], owners[named], ids
-
-    def send(table: pa.Table, _: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        _, _, keys, owners, ids = keyed(table)
-        order, begins = groups(keys)
-        records = np.empty(len(begins), _PART)
-        records["key"], records["count"] = keys[order[begins]], np.diff(np.r_[begins, len(keys)])
-        if len(keys):
-            records["owner"] = np.minimum.reduceat(ids[owners[order]], begins)
-        return records["key"], records
-
-    def finish(table: pa.Table, answers: dict[int, bytes]) -> list[pa.Array]:
-        shingles, first, keys, owners, ids = keyed(table)
-        shared = np.frombuffer(answers.get(0, b""), _LEADER)
-        known, at = look_up(keys, shared["key"])
-        order = np.lexsort((shared["owner"][at[known]], owners[known])) if len(shared) else np.zeros(0, np.int64)
-        pairs = np.stack([owners[known], shared["owner"][at[known]]])[:, order] if len(shared) else np.zeros((2, 0), np.int64)
-        begins = np.flatnonzero(np.r_[True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)][: pairs.shape[1]])
-        often = np.diff(np.r_[begins, pairs.shape[1]])
-        pairs = pairs[:, begins]
-        pairs = pairs[:, np.lexsort((np.where(pairs[1] == ids[pairs[0]], 0, -often), pairs[0]))]
-        leaders = np.searchsorted(pairs[0], np.arange(table.num_rows + 1))
-        sets = [shingles[a:b].tobytes() if leaders[row] < leaders[row + 1] else None
-                for row, (a, b) in enumerate(zip(first[:-1], first[1:]))]
-        return [pa.array(np.diff(first)), pa.ListArray.from_arrays(pa.array(leaders, pa.int32()), pa.array(pairs[1])),
-                pa.array(sets, pa.binary())]
-
-    found = answer(blocks.send(send, 0), _PART, _judge_parts)
-    return blocks.finish(finish, found, "n_shingles long, leaders array<long>, shingles binary").drop("text")
+    shared = rows.sparkSession.sparkContext.broadcast(common)
+    names = ["_place", "_parts", "_owners", "_leaders"]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _tables(batches):
+            keys, owners = part_keys(*shingle_sets(table, length), percent, shared.value)
+            if not len(keys):
+                continue
+            ids = table["doc_id"].to_numpy().astype(np.int64)
+            owners, leaders, times, keys, first = _led(keys, ids[owners])
+            place = ((keys >> np.uint64(32)) % np.uint64(places)).astype(np.int64)
+            order = np.argsort(place * len(ids) + np.searchsorted(np.sort(ids), first), kind="stable")
+            place, keys, first = place[order], keys[order].astype("<u4"), first[order]
+            starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+            cuts = list(zip(starts, np.r_[starts[1:], len(place)]))
+            # What the block has settled itself passes through a place of its own.
+            yield pa.RecordBatch.from_arrays([
+                pa.array([*place[starts], -1 - int(keys[0]) % places], pa.int64()),
+                pa.array([*(keys[a:b].tobytes() for a, b in cuts), times.astype("<u4").tobytes()], pa.binary()),
+                pa.array([*(_spread(first[a:b]) for a, b in cuts), _spread(owners)], pa.binary()),
+                pa.array([*[None] * len(cuts), _spread(leaders)], pa.binary())], names)
+
+    def judge(table: pa.Table) -> pa.Table:
+        parts = np.frombuffer(b"".join(table["_parts"].to_pylist()), "<u4")
+        owners = _gathered(table["_owners"])
+        if table["_place"][0].as_py() < 0:
+            found = owners, _gathered(table["_leaders"]), parts
+        else:
+            found = _led(parts, owners)[:3]
+        return pa.table([pa.array(own.astype(np.int64)) for own in found], ["doc_id", "leader", "times"])
+
+    mail = rows.select("doc_id", "text").mapInArrow(send, "_place long, _parts binary, _owners binary, _leaders binary")
+    found = mail.groupBy("_place").applyInArrow(judge, "doc_id long, leader long, times long")
+    return found.groupBy("doc_id", "leader").agg(F.sum("times").alias("times"))
+
+
+def with_sets(rows: DataFrame, length: int) -> DataFrame:
+    """doc_id, n_shingles and the packed set of each row."""
+    schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL("n_shingles long, shingles binary").fields])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _tables(batches):
+            shingles, first = shingle_sets(table, length)
+            sets = [shingles[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks(), pa.array(np.diff(first)), pa.array(sets, pa.binary())], schema.names)
+
+    return rows.select("doc_id", "text").mapInArrow(pack, schema)
 
 
 def are_linked(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
@@ -247,7 +311,7 @@ def _joined_trees(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         F.when(pure, F.col("component")).alias("pure"),
         F.when(pure, F.pmod(F.xxhash64("doc_id"), F.floor(F.col("own") / _TREE_SETS) + 1)).otherwise(
             F.pmod(F.xxhash64("component"), F.floor(F.col("all") / _TREE_SETS) + 1)).alias("salt"))
-    placed = placed.withColumn("part", F.xxhash64("pure", "salt"))
+    placed = store(placed.withColumn("part", F.xxhash64("pure", "salt")), "tree-parts")
     parts = placed.groupBy("cluster", "part").agg(
         F.first("pure").alias("pure"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     other = parts.select("cluster", *[F.col(name).alias(f"other_{name}") for name in ("part", "pure", "least", "most")])
@@ -264,7 +328,7 @@ def _joined_trees(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
         return pa.table([pa.array([ids[a] for a, _ in links], pa.int64()), pa.array([ids[b] for _, b in links], pa.int64())], ["a", "b"])
 
     return placed.join(pairs, ["cluster", "part"]).select("cluster", "pair", "doc_id", "component").join(
-        sets.select("doc_id", "shingles"), "doc_id").groupBy("cluster", "pair").applyInArrow(join, "a long, b long")
+        possible_matches(sets.select("doc_id", "shingles"), placed, ["doc_id"]), "doc_id").groupBy("cluster", "pair").applyInArrow(join, "a long, b long")
 
 
 def near_copies(rows: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -276,25 +340,35 @@ def near_copies(rows: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     and empty texts, and rows without doc_id, link with nothing; rows that share a doc_id
     count as one document, whose links are those of any of them.
     """
-    signed = store(candidates(rows.select("doc_id", "text"), length, percent), "shingle-sets")
-    sets = signed.filter("shingles is not null").select("doc_id", "n_shingles", "shingles")
-    edges = signed.select("doc_id", F.explode("leaders").alias("leader")).filter("doc_id <> leader")
-
-    closest = signed.select("doc_id", F.get("leaders", F.lit(0)).alias("leader")).filter("doc_id <> leader").distinct()
-    leads = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("other"))
-    compared = closest.join(sets.drop("n_shingles"), "doc_id").join(leads, "leader")
-    linked = with_computed(compared, "linked boolean", lambda batch: [pa.array([
+    counted = store(described(rows, length), "shingle-counts")
+    signed = counted.filter("slice is null").select("doc_id", "n_shingles", "digest")
+    full = signed.filter("n_shingles > 0 and doc_id is not null")
+    firsts = full.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    copies = full.join(firsts.filter("copies > 1"), "digest").filter("doc_id <> first").select(
+        F.col("doc_id").alias("a"), F.col("first").alias("b"))
+
+    named = rows.select("doc_id", "text").filter("doc_id is not null")
+    places = int(signed.agg(F.sum("n_shingles")).first()[0] or 0) // _SHINGLES_PER_PLACE + 32
+    edges = store(candidates(possible_matches(named, firsts.select(F.col("first").alias("doc_id")), ["doc_id"]),
+                             length, percent, common_slots(counted), places), "candidates")
+    closest = edges.groupBy("doc_id").agg(F.max_by("leader", F.struct("times", -F.col("leader"))).alias("leader"))
+    ends = closest.union(edges.select("leader", F.lit(None).cast("long"))).groupBy("doc_id").agg(F.max("leader").alias("leader"))
+    sets = store(with_sets(possible_matches(named, ends, ["doc_id"]), length).filter("n_shingles > 0").join(ends, "doc_id"), "shingle-sets")
+
+    led = sets.filter("leader is not null").select("doc_id", "leader", "shingles")
+    leads = possible_matches(sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("other")), led, ["leader"])
+    linked = with_computed(led.join(leads, "leader"), "linked boolean", lambda batch: [pa.array([
         are_linked(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent)
         for a, b in zip(batch["shingles"], batch["other"])], pa.bool_())])
     links = store(linked.filter("linked").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), "links")
 
     clusters = connected_components(edges.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     settled = connected_components(links)
-    members = sets.drop("shingles").join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id").join(
+    members = sets.drop("shingles", "leader").join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id").join(
         settled.select(F.col("id").alias("doc_id"), "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     more = store(_joined_trees(members, sets, percent), "links")
-    final = connected_components(links.union(more)).select(F.col("id").alias("doc_id"), "component")
+    final = connected_components(links.union(more).union(copies)).select(F.col("id").alias("doc_id"), "component")
     return signed.select("doc_id", "n_shingles").join(final, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

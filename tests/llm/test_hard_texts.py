@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from runwarden.llm import jaccard_join, language_id, passage_dedup, pseudonyms
@@ -52,3 +55,20 @@ def test_links_at_every_threshold(spark, percent):
 def test_numbers_are_no_letters():
     judge = language_id.WordCosts(language_id.LanguageSamples({"aa": " word "})).judge
     assert judge("½ ² 12") == (language_id.UNDETERMINED, 0.0) and judge("½ a")[0] == "aa"
+
+
+def test_linking_shuffles_no_text(spark):
+    rows = spark.createDataFrame([(n, f"{n} " * 9) for n in range(20)], "doc_id long, text string").localCheckpoint()
+    common = np.zeros(1 << 20, bool)
+    for step in [jaccard_join.described(rows, 3), jaccard_join.with_sets(rows, 3), jaccard_join.candidates(rows, 3, 90, common, 4)]:
+        plan = step._jdf.queryExecution().optimizedPlan().toString()
+        assert "MapInArrow" in plan and not re.search(r"MapInArrow.*(Repartition|Join|FlatMapGroups|Aggregate)", plan, re.S)
+
+
+def test_copies_link_through_the_first_of_them(spark):
+    text = " ".join(f"w{n}" for n in range(40))
+    near = text.replace("w0 ", "x ")
+    rows = [(5, text), (3, text), (9, near), (1, near), (7, None), (7, text), (None, text), (8, ""), (2, "")]
+    got = {(row.doc_id, row.component_id) for row in jaccard_join.near_copies(
+        spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()}
+    assert got == {(5, 1), (3, 1), (9, 1), (1, 1), (7, 1), (None, None), (8, 8), (2, 2)}
