@@ -57,6 +57,18 @@ def test_numbers_are_no_letters():
     assert judge("½ ² 12") == (language_id.UNDETERMINED, 0.0) and judge("½ a")[0] == "aa"
 
 
+def test_shingles_of_all_documents_are_counted(spark):
+    # More documents than a few thousand; the phrase is made up and stands in every fiftieth.
+    phrase = "all rights to this text are reserved"
+    rows = spark.range(0, 20_000, 1, 4).selectExpr(
+        "id AS doc_id", f"concat_ws(' ', id, 'a' || id, 'b' || id, if(id % 50 = 0, '{phrase}', 'c' || id)) AS text")
+    counted = jaccard_join.described(rows, 3).localCheckpoint()
+    slices = [np.frombuffer(row.counts, np.uint32).sum() for row in counted.filter("slice is not null").collect()]
+    assert sum(slices) == counted.agg({"n_shingles": "sum"}).first()[0]
+    shingles, _ = jaccard_join.shingle_sets(pa.table({"text": [phrase, "never seen before"]}), 3)
+    assert jaccard_join.common_slots(counted)[jaccard_join._slots(shingles)].tolist().count(True) == 5
+
+
 def test_linking_shuffles_no_text(spark):
     rows = spark.createDataFrame([(n, f"{n} " * 9) for n in range(20)], "doc_id long, text string").localCheckpoint()
     common = np.zeros(1 << 20, bool)
