@@ -63,6 +63,18 @@ def test_an_archive_is_unpacked_no_further_than_its_limits():
     assert archives._list_archive(endless.getvalue(), archives.ScanLimits(expanded_bytes=1 << 20))[:2] == ([], False)
 
 
+def test_unpacked_files_are_handed_on_in_pieces(spark):
+    assert [len(piece) for piece in archives.in_pieces(((b"12345", None, "text"),) * 7, 10)] == [2, 2, 2, 1]
+    assert [len(piece) for piece in archives.in_pieces(((b"12345",),) * 4, 1)] == [1] * 4
+    # Together these made-up files unpack to several times what a piece holds.
+    staged = spark.range(0, 12, 1, 1).select(
+        *[F.col("id").alias(name) for name in key(1)], F.lit(None).cast("string").alias("error_code"),
+        F.repeat(F.char(F.col("id") + 97), F.lit(1 << 20)).cast("binary").alias("manifest"), F.lit(b"{}").alias("run_results"))
+    scanned = archives.scan_archives(archives.pack_archives(staged), "archive", ["job_id"])
+    found = scanned.select("job_id", F.octet_length("manifest"), F.substring("manifest", 1, 1), "error_code").orderBy("job_id")
+    assert [tuple(row) for row in found.collect()] == [(n, 1 << 20, bytes([97 + n]), None) for n in range(12)]
+
+
 def test_scanning_reports_the_broken_limit(spark):
     content = io.BytesIO()
     with tarfile.open(fileobj=content, mode="w:gz") as tar:
