@@ -1,6 +1,6 @@
 """Tell a text's language by how few phrases of known text it can be cut into.
 
-For each language a suffix automaton holds every substring of some labelled words.
+For each language an automaton holds every substring of some labelled words.
 A text is cut greedily into the longest phrases that occur there; each phrase costs
 as many bits as naming a position in the labelled text takes. The language with the
 fewest bits a character wins. Phrases end with their word, so a word's cost is worked
@@ -26,34 +26,60 @@ UNDETERMINED = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
-class SuffixAutomaton:
-    """Accepts exactly the substrings of a text."""
+class WordAutomaton:
+    """Accepts exactly the substrings of the words of a text, each with a space on either side.
+
+    It is grown word by word as a suffix automaton, in which states that go on alike are then one.
+    """
 
     def __init__(self, text: str):
         self.next: list[dict[str, int]] = [{}]
-        link, length, last = [-1], [0], 0
-        for letter in text:
-            state, at = len(self.next), last
+        self._link, self._length = [-1], [0]
+        for word in text.split():
+            last = 0
+            for letter in f" {word} ":
+                last = self._extended(last, letter)
+        self._merge_equal_states()
+        del self._link, self._length
+
+    def _extended(self, last: int, letter: str) -> int:
+        """The state of what ``last`` stands for with one more letter."""
+        link, length, at, state = self._link, self._length, last, None
+        if letter not in self.next[last]:
+            state = len(self.next)
             self.next.append({})
             link.append(0)
             length.append(length[last] + 1)
             while at >= 0 and letter not in self.next[at]:
                 self.next[at][letter] = state
                 at = link[at]
-            if at >= 0:
-                target = self.next[at][letter]
-                if length[target] > length[at] + 1:  # split: shorter contexts end here too
-                    copy = len(self.next)
-                    self.next.append(dict(self.next[target]))
-                    link.append(link[target])
-                    length.append(length[at] + 1)
-                    while at >= 0 and self.next[at].get(letter) == target:
-                        self.next[at][letter] = copy
-                        at = link[at]
-                    link[target] = copy
-                    target = copy
-                link[state] = target
-            last = state
+            if at < 0:
+                return state
+        target = self.next[at][letter]
+        if length[target] > length[at] + 1:  # split: shorter contexts end here too
+            copy = len(self.next)
+            self.next.append(dict(self.next[target]))
+            link.append(link[target])
+            length.append(length[at] + 1)
+            while at >= 0 and self.next[at].get(letter) == target:
+                self.next[at][letter] = copy
+                at = link[at]
+            link[target] = copy
+            target = copy
+        if state is None:
+            return target
+        link[state] = target
+        return state
+
+    def _merge_equal_states(self) -> None:
+        number: dict[tuple[tuple[str, int], ...], int] = {}
+        merged = [0] * len(self.next)
+        # A letter always leads to a state of greater length, so that one is numbered already.
+        for state in sorted(range(1, len(self.next)), key=self._length.__getitem__, reverse=True):
+            following = tuple(sorted((letter, merged[target]) for letter, target in self.next[state].items()))
+            merged[state] = number.setdefault(following, len(number) + 1)
+        start = {letter: merged[target] for letter, target in self.next[0].items()}
+        self.next = [start, *map(dict, number)]
 
     def phrases(self, text: str) -> int:
         """Into how many longest matches ``text`` is cut; an unknown letter is one by itself."""
@@ -109,7 +135,7 @@ class WordCosts(dict):
 
     def __init__(self, samples: LanguageSamples):
         self.languages = sorted(samples.words)
-        self.automata = [SuffixAutomaton(samples.words[name]) for name in self.languages]
+        self.automata = [WordAutomaton(samples.words[name]) for name in self.languages]
         self.bits = np.array([log2(len(samples.words[name]) + 2) for name in self.languages])
         self.forget()
 

@@ -84,3 +84,20 @@ def test_copies_link_through_the_first_of_them(spark):
     got = {(row.doc_id, row.component_id) for row in jaccard_join.near_copies(
         spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()}
     assert got == {(5, 1), (3, 1), (9, 1), (1, 1), (7, 1), (None, None), (8, 8), (2, 2)}
+
+
+def test_known_words_take_few_states_and_keep_every_substring():
+    words = [f"{stem}{ending}" for stem in ("walk", "talk", "jump", "turn", "play") for ending in ("", "s", "ed", "ing", "er", "ers")]
+    automaton = language_id.WordAutomaton(" ".join(["", *words, ""]))
+    spaced = [f" {word} " for word in words]
+    assert len(automaton.next) < sum(map(len, words)) / 2
+
+    def phrases(text):
+        count = 0
+        while text:
+            longest = max((end for end in range(1, len(text) + 1) if any(text[:end] in word for word in spaced)), default=1)
+            count, text = count + 1, text[longest:]
+        return count
+
+    for word in [*words, "walkturn", "player", "erlk", "ingjump", "xylophone", "s"]:
+        assert automaton.phrases(f" {word} ") == phrases(f" {word} ")
