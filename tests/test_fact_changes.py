@@ -55,13 +55,17 @@ def test_stored_facts_compared_with_rebuilt_ones(spark):
         ("twice", "REPEATED")]
 
 
-def test_draining_in_small_sweeps_decides_like_one_sweep(spark, root):
+def test_draining_in_small_sweeps_decides_like_one_sweep(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(sweep, "new_output_dir", lambda spark, name: f"{tmp_path}/{name}")
     longest = plans.rank_backlog(spark, root).agg({"backlog_rank": "max"}).first()[0]
     budget = (longest + 1) // 2
     drained = sweep.backlog_drain(spark, root, budget=budget).cache()
     per_sweep = drained.groupBy("workspace_id", "job_id", "sweep_number").count()
     assert drained.agg({"sweep_number": "max"}).first()[0] == 2
     assert per_sweep.filter(f"count > {budget}").count() == 0
+    for number in (1, 2):  # a sweep writes the attempts it changes, not the table they are in
+        written = spark.read.parquet(f"{tmp_path}/drain/sweep={number}/capture_registry")
+        assert 0 < written.count() <= drained.filter(f"sweep_number = {number}").count()
     once = sweep.sweep_outcomes(spark, root)
     assert rows(drained.select(once.columns)) == rows(once)
 
