@@ -27,9 +27,11 @@ from runwarden.llm.arrow import text_blocks, with_computed
 from runwarden.llm.components import connected_components
 from runwarden.llm.hashing import mix, runs_of, slices, split_words, text_buffer
 from runwarden.llm.storage import store
+from runwarden.session import ensure_session_settings
 from runwarden.sources.tables import read_table
 
 _BLOCK_BYTES = 4_000_000
+_HASHED_BYTES = 500_000
 _BITS = 4096
 _FANOUT = 8
 _TREE_SETS = 1000
@@ -40,8 +42,20 @@ _SHINGLES_PER_PLACE = 2_000_000
 
 
 def shingle_sets(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's distinct shingles as sorted hashes, end to end, and where each set begins."""
-    data, offsets = text_buffer(table["text"])
+    """Each document's distinct shingles as sorted hashes, end to end, and where each set begins.
+
+    Hashing takes many times the memory of the text, so it goes through the table in small pieces.
+    """
+    sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for begin, end in text_blocks(table["text"], _HASHED_BYTES):
+        shingles, first = _hashed_sets(table["text"].slice(begin, end - begin), length)
+        sets.append(shingles)
+        sizes.append(np.diff(first))
+    return np.concatenate(sets), np.cumsum(np.concatenate(sizes))
+
+
+def _hashed_sets(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_buffer(texts)
     words = split_words(data, offsets, lower=True)
     sizes = np.diff(words.first)
     runs = runs_of(words.hashes, length)
@@ -55,7 +69,7 @@ def shingle_sets(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     shingles, owner = shingles[order], owner[order]
     new = np.ones(len(owner), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
-    return shingles[new], np.searchsorted(owner[new], np.arange(table.num_rows + 1))
+    return shingles[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
 def _class_bounds(largest: int) -> np.ndarray:
@@ -340,6 +354,7 @@ def near_copies(rows: DataFrame, length: int = 5, percent: int = 80) -> DataFram
     and empty texts, and rows without doc_id, link with nothing; rows that share a doc_id
     count as one document, whose links are those of any of them.
     """
+    ensure_session_settings(rows.sparkSession)
     counted = store(described(rows, length), "shingle-counts")
     signed = counted.filter("slice is null").select("doc_id", "n_shingles", "digest")
     full = signed.filter("n_shingles > 0 and doc_id is not null")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from runwarden.llm.arrow import with_computed
 from runwarden.llm.reuse import kept_for
+from runwarden.session import ensure_session_settings
 from runwarden.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -174,6 +175,7 @@ def identify(rows: DataFrame, samples: LanguageSamples) -> DataFrame:
     letter gives ``und`` and 0, as does every text when nothing was learnt; equal costs
     go to the language first in the alphabet. Other columns are kept.
     """
+    ensure_session_settings(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(samples)
 
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:

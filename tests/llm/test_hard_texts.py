@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,21 @@ def test_shingles_of_all_documents_are_counted(spark):
     assert jaccard_join.common_slots(counted)[jaccard_join._slots(shingles)].tolist().count(True) == 5
 
 
+def test_hashing_a_block_takes_little_memory():
+    texts = [" ".join(f"w{document}x{n}" for n in range(150)) for document in range(3_000)]
+    table = pa.table({"text": texts})
+    alone = [jaccard_join.shingle_sets(table.slice(at, 1), 3)[0] for at in range(0, 3_000, 500)]
+    tracemalloc.start()
+    try:
+        shingles, first = jaccard_join.shingle_sets(table, 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 15 * table.nbytes
+    assert np.diff(first).tolist() == [148] * 3_000
+    assert all((shingles[first[at * 500] : first[at * 500 + 1]] == own).all() for at, own in enumerate(alone))
+
+
 def test_linking_shuffles_no_text(spark):
     rows = spark.createDataFrame([(n, f"{n} " * 9) for n in range(20)], "doc_id long, text string").localCheckpoint()
     common = np.zeros(1 << 20, bool)
