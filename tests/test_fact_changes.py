@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from helpers import key, rows, ts
 from runwarden.operators import discovery, facts
 from runwarden.operators.merges import NODE_KEY
 from runwarden.plans import discovery as plans
-from runwarden.plans import sweep
+from runwarden.plans import health, sweep
 from runwarden.schemas import KEY
 
 NODE = ("workspace_id long, job_id long, job_run_id long, repair_count int, task_run_id long, execution_count int, "
@@ -45,6 +47,17 @@ def test_changes_from_one_attempt_to_the_next(spark):
         ("i1", None, None, None, None, None), ("i2", "i3", 0, 0, 0, 0), ("i3", "i1", 1, 1, 1, 2)]
 
 
+def test_changes_are_found_in_more_tasks_when_there_are_more_nodes(spark, small_root, monkeypatch):
+    expected = sorted(health.project_changes(spark, small_root).collect(), key=str)
+    nodes = health.tables.node_results(spark, small_root).count()
+    monkeypatch.setattr(facts, "ROWS_PER_PARTITION", nodes // 6)
+    changes = health.project_changes(spark, small_root)
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(parts) >= 2 and set(parts) <= {7, 8}
+    assert sorted(changes.collect(), key=str) == expected
+
+
 def test_stored_facts_compared_with_rebuilt_ones(spark):
     rebuilt = spark.createDataFrame([node(1, u) for u in ["equal", "close", "missing", "twice", "slow", "renamed"]], NODE)
     stored = spark.createDataFrame([
